@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from cardwatch.operators.scd2 import history_problems
 from cardwatch.plans import blacklist as bl
 from cardwatch.plans import facts, owners, rules, terminals
+from cardwatch.plans.warehouse import Feeds, Warehouse, report_delta
+from cardwatch.session import scratch_path
 from cardwatch.sources.deliveries import deliveries, first_deliveries
 from cardwatch.sources.tables import Inputs
 
@@ -245,3 +247,103 @@ def report_daily(spark: SparkSession, folder: str, report_date: dt.date | None =
     ctx = Context(spark, folder)
     day = report_date or ctx.feed_days[1]
     return rules.fraud_report(ctx.rule_inputs(day, day))
+
+
+# Stored warehouse ---------------------------------------------------------------------------
+
+
+def _fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    """A warehouse in a new folder below the cluster's shared checkpoint folder."""
+    return Warehouse(spark, scratch_path(spark, purpose))
+
+
+def master_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the master tables once; a second load finds them present and writes nothing."""
+    inputs = Inputs(spark, folder)
+    wh = _fresh_warehouse(spark, "master-load")
+    wh.load_master(inputs)
+    wh.load_master(inputs)
+    return wh.master("card_holders")
+
+
+def load_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every feed date in order into a new warehouse; returns the stored fact."""
+    wh = _fresh_warehouse(spark, "load-backfill")
+    wh.backfill(Feeds.of(Inputs(spark, folder)))
+    return wh.fact()
+
+
+def daily_load(spark: SparkSession, folder: str, feed_date: dt.date | None = None) -> DataFrame:
+    """Load all dates before ``feed_date`` (default: the last), then that date; returns the rows it appended."""
+    feeds = Feeds.of(Inputs(spark, folder))
+    day = feed_date or feeds.feed_dates()[-1]
+    wh = _fresh_warehouse(spark, "daily-load")
+    wh.backfill(feeds, until=day - dt.timedelta(days=1))
+    wh.load_day(feeds, day)
+    return wh.fact().where(F.col("feed_date") == F.lit(day))
+
+
+def daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The production loop over every feed date: load, report, export; returns the stored report."""
+    inputs = Inputs(spark, folder)
+    wh = _fresh_warehouse(spark, "daily-run")
+    wh.load_master(inputs)
+    wh.run(Feeds.of(inputs))
+    return wh.report()
+
+
+def entry_run(spark: SparkSession, folder: str, start: dt.date | None = None, n_days: int = 3) -> DataFrame:
+    """Initialise the warehouse, then load and report ``n_days`` dates from ``start`` (default: the first).
+
+    Running the same dates again finds them loaded and changes nothing.
+    """
+    inputs = Inputs(spark, folder)
+    feeds = Feeds.of(inputs)
+    first = start or feeds.feed_dates()[0]
+    days = [first + dt.timedelta(days=i) for i in range(n_days)]
+    wh = _fresh_warehouse(spark, "entry-run")
+    for _ in range(2):
+        wh.load_master(inputs)
+        wh.run(feeds, days)
+    return wh.report()
+
+
+def report_accumulate(spark: SparkSession, folder: str) -> DataFrame:
+    """The production loop, then every date reported again after all loads: late lines now count."""
+    inputs = Inputs(spark, folder)
+    feeds = Feeds.of(inputs)
+    wh = _fresh_warehouse(spark, "report-accumulate")
+    wh.load_master(inputs)
+    wh.run(feeds)
+    for day in feeds.feed_dates():
+        wh.report_day(day)
+    return wh.report()
+
+
+def report_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the all-days report, export it once per report date, and read back the last export as text."""
+    ctx = Context(spark, folder)
+    wh = _fresh_warehouse(spark, "report-export")
+    rules.fraud_report(ctx.rule_inputs()).write.partitionBy("report_dt").parquet(wh.path("report"))
+    lo, hi = ctx.feed_days
+    day = lo
+    while day <= hi:
+        wh.export(day)
+        day += dt.timedelta(days=1)
+    return wh.read_export(hi)
+
+
+def report_as_run_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows the production loop stores, computed in one pass: each date sees only its on-time lines."""
+    return rules.fraud_report(Context(spark, folder).rule_inputs().on_time())
+
+
+def report_rerun_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows whose count differs between the production loop and a report run after all loads.
+
+    The production loop's rows are taken in their one-pass form
+    (:func:`report_as_run_daily`), which the tests check against the loop itself.
+    """
+    ctx = Context(spark, folder)
+    inputs = ctx.rule_inputs()
+    return report_delta(rules.fraud_report(inputs.on_time()), rules.fraud_report(inputs))

@@ -74,6 +74,16 @@ class RuleInputs:
         day = F.col("txn_day")
         return self.fact.where((day >= F.lit(self.first_day)) & (day <= F.lit(self.last_day)))
 
+    def on_time(self) -> RuleInputs:
+        """The same inputs restricted to lines that arrived by the end of their own day.
+
+        Reporting a date right after loading it sees exactly these: later files
+        only add late lines, blacklist entries listed after the date, and
+        terminal versions that start after it, none of which that report reads.
+        """
+        fact = self.fact.where(F.col("feed_date") <= F.col("txn_day"))
+        return RuleInputs(fact, self.owners, self.history, self.first_day, self.last_day)
+
     def owned(self) -> DataFrame:
         """Report-day transactions with their card's owner; cards without an owner drop out."""
         return self.day_transactions().join(self.owners, "card_num")

@@ -324,3 +324,44 @@ FRAUD_REPORT_LAST_DAY = (
     "SELECT * FROM (\n" + FRAUD_REPORT_ALL_DAYS + "\n) WHERE report_dt = (SELECT max(CAST(strptime("
     r"regexp_extract(source_file, '_([0-9]{8})\.', 1), '%d%m%Y') AS DATE)) FROM txn_feed)"
 )
+
+_ON_TIME_FACT = """day_fact AS (SELECT f.* FROM fact f, days WHERE f.txn_day BETWEEN days.d0 AND days.d1 AND f.feed_date <= f.txn_day)"""
+_ON_TIME_ENR = """day_enr AS (
+  SELECT e.* FROM enr e JOIN fact f USING (transaction_id), days
+  WHERE e.txn_day BETWEEN days.d0 AND days.d1 AND f.feed_date <= f.txn_day
+)"""
+
+# Each date reported right after its own load: only lines that arrived by then.
+FRAUD_REPORT_AS_RUN_DAILY = (
+    _with(TXN_FIRST, FACT, DAYS, _ON_TIME_FACT, OWNERS, BL_FIRST, BL_LINES, *_HIST, ENRICHED, _ON_TIME_ENR)
+    + "\nUNION ALL\n".join(
+        [_BAD_PASSPORT_SELECT, _BAD_ACCOUNT_SELECT, _ANCHOR_SELECT, _probing_select(False, 3)]
+    )
+)
+
+FRAUD_REPORT_FIRST_THREE_DAYS_AS_RUN = (
+    "SELECT * FROM (\n" + FRAUD_REPORT_AS_RUN_DAILY + "\n) WHERE report_dt < (SELECT min(CAST(strptime("
+    r"regexp_extract(source_file, '_([0-9]{8})\.', 1), '%d%m%Y') AS DATE)) + INTERVAL 3 DAY FROM txn_feed)"
+)
+
+REPORT_RERUN_CHANGES = (
+    "WITH daily AS (\n" + FRAUD_REPORT_AS_RUN_DAILY + "\n), backfill AS (\n" + FRAUD_REPORT_ALL_DAYS + """
+), tagged AS (
+  SELECT *, 1 AS d, 0 AS b FROM daily UNION ALL SELECT *, 0, 1 FROM backfill
+)
+SELECT event_dt, passport, fio, phone, event_type, report_dt, sum(d)::BIGINT AS n_daily, sum(b)::BIGINT AS n_backfill
+FROM tagged GROUP BY ALL HAVING sum(d) <> sum(b)"""
+)
+
+REPORT_EXPORT_TEXT = (
+    "SELECT strftime(event_dt, '%Y-%m-%d %H:%M:%S') AS event_dt, passport, fio, phone, event_type, "
+    "strftime(report_dt, '%Y-%m-%d') AS report_dt FROM (\n" + FRAUD_REPORT_ALL_DAYS + "\n)"
+)
+
+LAST_FEED_DATE_FACT_ROWS = (
+    _with(TXN_FIRST, FACT) + "SELECT * FROM fact WHERE feed_date = (SELECT max(feed_date) FROM txn_first)"
+)
+
+QUARANTINED_LINES = _with(TXN_FIRST) + """SELECT source_file, line_no, transaction_id, transaction_date, amount, card_num,
+       oper_type, oper_result, terminal, feed_date
+FROM txn_first WHERE transaction_id IS NULL"""
