@@ -163,38 +163,48 @@ def scd2_history(
     )
     grouped = s.groupBy(key, "_episode").agg(F.array_sort(F.collect_list(row)).alias("_rows"))
 
-    state_type = ", ".join(f"{c}: {snapshots.schema[c].dataType.simpleString()}" for c in tracked)
+    # The fold emits finished versions: a version is closed (flag 0, one second
+    # before the next load) when a change opens the next one; the finish step
+    # closes the last one by how its episode ends.  One evaluation per group.
+    value_type = ", ".join(f"{c}: {snapshots.schema[c].dataType.simpleString()}" for c in tracked)
+    version_type = f"struct<{value_type}, deleted_flg: int, effective_from: timestamp_ntz, effective_to: timestamp_ntz>"
+    cur_type = f"struct<{value_type}, effective_from: timestamp_ntz>"
     init = F.struct(
-        F.lit(None).cast(f"struct<{state_type}>").alias("cur"),
-        F.array().cast("array<int>").alias("starts"),
+        F.lit(None).cast(cur_type).alias("cur"),
+        F.array().cast(f"array<{version_type}>").alias("done"),
     )
 
+    def version(cur, flag, to):
+        return F.struct(
+            *[cur[c].alias(c) for c in tracked],
+            F.lit(flag).cast("int").alias("deleted_flg") if isinstance(flag, int) else flag.cast("int").alias("deleted_flg"),
+            cur["effective_from"].alias("effective_from"),
+            to.alias("effective_to"),
+        )
+
     def step(acc, r):
+        started = acc["cur"].isNotNull()
         differs = _differs([acc["cur"][c] for c in tracked], [r[c] for c in tracked], null_safe)
-        start = (F.size(acc["starts"]) == 0) | differs
+        opens = ~started | differs
+        closed = version(acc["cur"], 0, r["load_ts"] - one_second())
         return F.struct(
-            F.when(start, F.struct(*[r[c].alias(c) for c in tracked])).otherwise(acc["cur"]).alias("cur"),
-            F.when(start, F.concat(acc["starts"], F.array(r["snap_idx"]))).otherwise(acc["starts"]).alias("starts"),
+            F.when(opens, F.struct(*[r[c].alias(c) for c in tracked], r["load_ts"].alias("effective_from")))
+            .otherwise(acc["cur"])
+            .alias("cur"),
+            F.when(started & differs, F.concat(acc["done"], F.array(closed))).otherwise(acc["done"]).alias("done"),
         )
 
-    starts = F.aggregate("_rows", init, step, lambda acc: acc["starts"])
-    versions = F.filter("_rows", lambda r: F.array_contains(starts, r["snap_idx"]))
-    last_row = F.element_at("_rows", -1)
-    episode_end = F.when(last_row["next_load_ts"].isNull(), open_end()).otherwise(last_row["next_load_ts"] - one_second())
-    episode_flag = F.when(last_row["next_load_ts"].isNull(), F.lit(0)).otherwise(F.lit(1))
-    n = F.size(versions)
+    end_next = F.element_at("_rows", -1)["next_load_ts"]
 
-    def to_version(v, i):
-        is_last = i == n - 1
-        nxt = F.element_at(versions, i + 2)
-        return F.struct(
-            *[v[c].alias(c) for c in tracked],
-            F.when(is_last, episode_flag).otherwise(F.lit(0)).cast("int").alias("deleted_flg"),
-            v["load_ts"].alias("effective_from"),
-            F.when(is_last, episode_end).otherwise(nxt["load_ts"] - one_second()).alias("effective_to"),
+    def finish(acc):
+        last = version(
+            acc["cur"],
+            F.when(end_next.isNull(), F.lit(0)).otherwise(F.lit(1)),
+            F.when(end_next.isNull(), open_end()).otherwise(end_next - one_second()),
         )
+        return F.concat(acc["done"], F.array(last))
 
-    out = grouped.select(key, F.inline(F.transform(versions, to_version)))
+    out = grouped.select(key, F.inline(F.aggregate("_rows", init, step, finish)))
     return out.select(key, *tracked, *VERSION_COLUMNS)
 
 

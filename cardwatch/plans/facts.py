@@ -60,11 +60,23 @@ def line_problems(lines: DataFrame) -> DataFrame:
 def load_problems(lines: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
     """Lines that refuse a fact load: repeated ids and bad amounts among lines with an id.
 
-    With ``stored_ids`` (the ids already in the fact), an id that is already
-    stored also refuses the load.
+    Repeated ids are found by one aggregation over the id column (each reported
+    once, at its first line); nothing is joined back to the lines.  With
+    ``stored_ids`` (the ids already in the fact), an id that is already stored
+    also refuses the load.
     """
     keyed = lines.where(F.col("transaction_id").isNotNull())
-    problems = line_problems(keyed).where(F.col("reason").isin("repeated_id", "bad_amount"))
+    bad = keyed.where(~amount_is_valid("amount")).select(
+        "source_file", "line_no", "transaction_id", F.lit("bad_amount").alias("reason")
+    )
+    first = F.min(F.struct("source_file", "line_no"))
+    repeated = (
+        keyed.groupBy("transaction_id")
+        .agg(F.count(F.lit(1)).alias("n"), first.alias("at"))
+        .where(F.col("n") > 1)
+        .select("at.source_file", "at.line_no", "transaction_id", F.lit("repeated_id").alias("reason"))
+    )
+    problems = bad.unionByName(repeated)
     if stored_ids is not None:
         again = keyed.join(stored_ids.select("transaction_id"), "transaction_id", "left_semi").select(
             "source_file", "line_no", "transaction_id", F.lit("already_stored").alias("reason")
