@@ -20,6 +20,7 @@ from cardwatch.plans import facts, owners, rules, terminals
 from cardwatch.plans.warehouse import Feeds, Warehouse, report_delta
 from cardwatch.session import scratch_path
 from cardwatch.sources.deliveries import deliveries, first_deliveries
+from cardwatch.sources.ingest import StagingArea
 from cardwatch.sources.tables import Inputs
 
 
@@ -347,3 +348,15 @@ def report_rerun_delta(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
     inputs = ctx.rule_inputs()
     return report_delta(rules.fraud_report(inputs.on_time()), rules.fraud_report(inputs))
+
+
+def consume_once_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage every transaction file once from its first delivery; a second run stages nothing."""
+    area = StagingArea(spark, scratch_path(spark, "staging"))
+    feed = Inputs(spark, folder).txn_feed()
+    area.ingest(feed)
+    area.ingest(feed)
+    return area.staged().select(
+        "source_file", "line_no", "transaction_id", "transaction_date", "amount",
+        "card_num", "oper_type", "oper_result", "terminal", "feed_date",
+    )

@@ -365,3 +365,7 @@ LAST_FEED_DATE_FACT_ROWS = (
 QUARANTINED_LINES = _with(TXN_FIRST) + """SELECT source_file, line_no, transaction_id, transaction_date, amount, card_num,
        oper_type, oper_result, terminal, feed_date
 FROM txn_first WHERE transaction_id IS NULL"""
+
+STAGED_LINES = _with(TXN_FIRST) + """SELECT source_file, line_no, transaction_id, transaction_date, amount, card_num,
+       oper_type, oper_result, terminal, feed_date
+FROM txn_first"""
