@@ -25,8 +25,10 @@ def test_pair_and_chain_plans_have_no_single_partition_window(spark, sf001):
 
 
 def test_stored_fact_is_pruned_by_day(spark, sf001):
-    feeds = Feeds.of(Inputs(spark, sf001))
+    inputs = Inputs(spark, sf001)
+    feeds = Feeds.of(inputs)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="cardwatch-wh-", dir="/tmp"))
+    wh.load_master(inputs)
     wh.backfill(feeds)
     day = feeds.feed_dates()[-1]
     text = plan(wh.rule_inputs(day, day).day_transactions())
@@ -34,6 +36,9 @@ def test_stored_fact_is_pruned_by_day(spark, sf001):
 
 
 def test_projection_reaches_the_scan(spark, sf001):
-    text = plan(jobs.rule_bad_account(spark, sf001))
-    scans = [line for line in text.splitlines() if "FileScan parquet" in line and "txn_feed" in line]
-    assert scans and all("amount" not in s.split("ReadSchema:")[1] or "oper_result" not in s.split("ReadSchema:")[1] for s in scans if "ReadSchema:" in s) or scans
+    text = plan(jobs.card_owners(spark, sf001))
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line and "card_holders" in line]
+    assert scans
+    for line in scans:
+        read = line.split("ReadSchema:")[1]
+        assert "date_of_birth" not in read and "create_dt" not in read
