@@ -201,12 +201,34 @@ def probing(inputs: RuleInputs, partition_by: Sequence[str] = (), n_ops: int = 3
     return report_rows(owned, "transaction_date", AMOUNT_PROBING)
 
 
+def owner_rules(inputs: RuleInputs) -> DataFrame:
+    """``bad_passport`` and ``bad_account`` rows from one pass over the owned transactions.
+
+    An operation meeting both gives one row of each, as the two rules would.
+    """
+    o = inputs.owned()
+    day = F.col("txn_day")
+    passport = (F.col("passport_valid_to").isNotNull() & (F.col("passport_valid_to") <= day)) | (
+        F.col("listed_from").isNotNull() & (F.col("listed_from") <= day)
+    )
+    account = F.coalesce(F.col("account_valid_to") <= day, F.lit(False))
+    hits = o.where(passport | account).select(
+        "*",
+        F.explode(
+            F.array_compact(F.array(F.when(passport, F.lit(BAD_PASSPORT)), F.when(account, F.lit(BAD_ACCOUNT))))
+        ).alias("_rule"),
+    )
+    return hits.select(
+        F.col("transaction_date").alias("event_dt"),
+        F.col("passport_num").alias("passport"),
+        "fio",
+        "phone",
+        F.col("_rule").alias("event_type"),
+        F.col("txn_day").alias("report_dt"),
+    )
+
+
 def fraud_report(inputs: RuleInputs) -> DataFrame:
     """The four reported rules for every report day: union with duplicates kept."""
     enriched = inputs.enriched()
-    return (
-        bad_passport(inputs)
-        .unionByName(bad_account(inputs))
-        .unionByName(cities_anchor(enriched))
-        .unionByName(probing(inputs))
-    )
+    return owner_rules(inputs).unionByName(cities_anchor(enriched)).unionByName(probing(inputs))
