@@ -49,10 +49,9 @@ def first_delivery_lines(feed: DataFrame) -> DataFrame:
     """The lines of ``feed`` that belong to the first delivery of their file, with ``feed_date``.
 
     Later deliveries of a name are dropped even if their content differs.  The
-    file table is broadcast behind a row-count check and applied as a semi join,
-    so the line data is filtered where it is read, without a shuffle.
+    file table (unique per delivery) is broadcast behind a row-count check and
+    joined where the lines are read, without a shuffle.
     """
-    firsts = bounded_broadcast(first_deliveries(feed))
-    return feed.join(firsts, ["source_file", "arrived_at"], "left_semi").withColumn(
-        "feed_date", feed_date_of("source_file")
-    )
+    firsts = first_deliveries(feed).withColumn("feed_date", feed_date_of("source_file"))
+    # One row per file: the feed date is parsed once per file, not once per line.
+    return feed.join(bounded_broadcast(firsts), ["source_file", "arrived_at"], "inner")
