@@ -325,8 +325,8 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
     """Store the all-days report, export it once per report date, and read back the last export as text."""
     ctx = Context(spark, folder)
     wh = _fresh_warehouse(spark, "report-export")
-    rules.fraud_report(ctx.rule_inputs()).write.partitionBy("report_dt").parquet(wh.path("report"))
     lo, hi = ctx.feed_days
+    wh.store_report(rules.fraud_report(ctx.rule_inputs()), [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)])
     day = lo
     while day <= hi:
         wh.export(day)

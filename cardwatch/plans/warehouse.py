@@ -8,8 +8,10 @@ Layout below one shared root folder:
     blacklist/feed_date=F/                the blacklist after loading feed date F
     terminal_history/feed_date=F/         the terminal history after loading feed date F
     loaded_files/                         one row per consumed feed file, written last
-    report/report_dt=D/                   report rows of report date D
-    exports/report_YYYY-MM-DD/            CSV export of the whole report up to that date
+    report/report_dt=D/run=R/             report rows of report date D written by run R
+    report_runs/                          (report_dt, run) recorded after each report run
+    exports/report_YYYY-MM-DD/R/          CSV export of the whole report up to that date, run R
+    export_runs/                          (report_dt, run) recorded after each export
 
 Plain Parquet has no multi-table commit, so a feed date counts as loaded only
 once its files appear in ``loaded_files``; that record is written after the
@@ -18,12 +20,16 @@ of a date rewrites exactly that date's fact partitions (dynamic partition
 overwrite keyed by ``feed_date``) and its own blacklist and history versions,
 so a stop at any point resumes without loss or repeats.  Blacklist and history
 versions are new folders per date, because Spark must not overwrite a path it
-is reading.
+is reading.  Reports and exports are never rewritten: each run writes a new
+folder and records itself afterwards, and readers take the latest recorded run
+of each date, so re-reporting a date supersedes its rows without deleting any.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -31,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from cardwatch.operators.guards import LoadRefused, refuse_if_any
+from cardwatch.operators.guards import LoadRefused, bounded_broadcast, refuse_if_any
 from cardwatch.functions import amount_is_valid
 from cardwatch.operators.scd2 import scd2_history, scd2_merge, snapshot_calendar, snapshot_problems
 from cardwatch.operators.upsert import upsert
@@ -46,6 +52,7 @@ FACT_SCHEMA = (
 )
 BLACKLIST_SCHEMA = "passport_num string, entry_dt date, first_feed_date date"
 LOADED_SCHEMA = "entity string, source_file string, arrived_at timestamp_ntz, feed_date date, loaded_at timestamp"
+RUNS_SCHEMA = "report_dt date, run string"
 REPORT_SCHEMA = rules.REPORT_SCHEMA
 
 ENTITIES = ("transactions", "terminals", "passport_blacklist")
@@ -55,6 +62,11 @@ ENTITIES = ("transactions", "terminals", "passport_blacklist")
 REQUIRED = ("transactions", "terminals")
 
 
+def new_run_id() -> str:
+    """A run id that sorts by creation time."""
+    return f"r{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
 class Feeds:
     """The three delivered feeds and their first deliveries, addressed by feed date."""
 
@@ -163,8 +175,25 @@ class Warehouse:
     def master(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path("master", name))
 
+    def _runs(self, table: str) -> DataFrame:
+        """The latest recorded run per report date of ``table`` (one row per date)."""
+        runs = self._read(self.path(table), RUNS_SCHEMA)
+        return runs.groupBy("report_dt").agg(F.max("run").alias("run"))
+
     def report(self) -> DataFrame:
-        return self._read(self.path("report"), REPORT_SCHEMA).select(*rules.REPORT_COLUMNS)
+        """Stored report rows: for every report date, the rows of its latest recorded run."""
+        rows = self._read(self.path("report"), REPORT_SCHEMA + ", run string")
+        latest = bounded_broadcast(self._runs("report_runs"))
+        return rows.join(latest, ["report_dt", "run"], "left_semi").select(*rules.REPORT_COLUMNS)
+
+    def store_report(self, rows: DataFrame, days: Iterable[dt.date]) -> None:
+        """Store report rows of ``days`` as a new run, then record the run: earlier runs stay but are superseded."""
+        run = new_run_id()
+        rows.select(*rules.REPORT_COLUMNS).withColumn("run", F.lit(run)).write.mode("append").partitionBy(
+            "report_dt", "run"
+        ).parquet(self.path("report"))
+        marks = self.spark.createDataFrame([(d, run) for d in days], RUNS_SCHEMA)
+        marks.write.mode("append").parquet(self.path("report_runs"))
 
     # Master data ----------------------------------------------------------------------------
 
@@ -309,24 +338,27 @@ class Warehouse:
         return rules.RuleInputs(self.fact(), listed, self.history(), first_day, last_day)
 
     def report_day(self, day: dt.date) -> DataFrame:
-        """Compute ``day``'s report from the committed state and replace its stored rows."""
-        rows = rules.fraud_report(self.rule_inputs(day, day)).drop("report_dt")
-        rows.write.mode("overwrite").parquet(self.path("report", f"report_dt={day.isoformat()}"))
+        """Compute ``day``'s report from the committed state; it supersedes the date's earlier rows."""
+        self.store_report(rules.fraud_report(self.rule_inputs(day, day)), [day])
         return self.report().where(F.col("report_dt") == F.lit(day))
 
     def export(self, day: dt.date) -> str:
-        """Write every report row up to ``day`` as CSV with a header; returns the export folder."""
-        out = self.path("exports", f"report_{day.isoformat()}")
-        report_as_text(self.report().where(F.col("report_dt") <= F.lit(day))).write.mode("overwrite").csv(
+        """Write every report row up to ``day`` as CSV with a header, in a new run folder of ``report_YYYY-MM-DD``."""
+        run = new_run_id()
+        out = self.path("exports", f"report_{day.isoformat()}", run)
+        report_as_text(self.report().where(F.col("report_dt") <= F.lit(day))).write.csv(
             out, header=True, escape='"', quote='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
         )
+        self.spark.createDataFrame([(day, run)], RUNS_SCHEMA).write.mode("append").parquet(self.path("export_runs"))
         return out
 
     def read_export(self, day: dt.date) -> DataFrame:
+        """The latest export of ``day`` read back as text."""
+        latest = self._runs("export_runs").where(F.col("report_dt") == F.lit(day)).first()
         schema = "event_dt string, passport string, fio string, phone string, event_type string, report_dt string"
         return self.spark.read.csv(
-            self.path("exports", f"report_{day.isoformat()}"), schema=schema, header=True, escape='"', multiLine=True,
-            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+            self.path("exports", f"report_{day.isoformat()}", latest["run"]), schema=schema, header=True, escape='"',
+            multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
         )
 
     def run_day(self, feeds: Feeds, day: dt.date) -> None:

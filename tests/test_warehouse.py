@@ -96,14 +96,14 @@ def test_export_round_trip_keeps_blanks_commas_and_quotes(spark):
     # Awkward names made up for the test: a trailing blank, a comma, a quote and a line break.
     rows = [(dt.datetime(2025, 3, 1, 10), "1 2", 'Ann "A", B ', None, rules.BAD_ACCOUNT, dt.date(2025, 3, 1)),
             (dt.datetime(2025, 3, 1, 11), "3 4", "Line\nBreak", "", rules.BAD_PASSPORT, dt.date(2025, 3, 1))]
-    spark.createDataFrame(rows, rules.REPORT_SCHEMA).write.partitionBy("report_dt").parquet(wh.path("report"))
-    wh.export(dt.date(2025, 3, 1))
+    wh.store_report(spark.createDataFrame(rows, rules.REPORT_SCHEMA), [dt.date(2025, 3, 1)])
+    out = wh.export(dt.date(2025, 3, 1))
     back = sorted(tuple(r) for r in wh.read_export(dt.date(2025, 3, 1)).collect())
     assert back == sorted([
         ("2025-03-01 10:00:00", "1 2", 'Ann "A", B ', None, "BAD_ACCOUNT", "2025-03-01"),
         ("2025-03-01 11:00:00", "3 4", "Line\nBreak", None, "BAD_PASSPORT", "2025-03-01"),
     ])
-    text = "\n".join(r[0] for r in spark.read.text(wh.path("exports", "report_2025-03-01")).collect())
+    text = "\n".join(r[0] for r in spark.read.text(out).collect())
     assert "event_dt,passport,fio,phone,event_type,report_dt" in text
     assert '2025-03-01 10:00:00,1 2,"Ann ""A"", B ",,BAD_ACCOUNT,2025-03-01' in text
     assert '"",BAD_PASSPORT' in text
