@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from cardwatch.operators.guards import LoadRefused, bounded_broadcast, refuse_if_any
+from cardwatch.operators.guards import LoadRefused, refuse_if_any
 from cardwatch.functions import amount_is_valid
 from cardwatch.operators.scd2 import scd2_history, scd2_merge, snapshot_calendar, snapshot_problems
 from cardwatch.operators.upsert import upsert
@@ -183,7 +183,8 @@ class Warehouse:
     def report(self) -> DataFrame:
         """Stored report rows: for every report date, the rows of its latest recorded run."""
         rows = self._read(self.path("report"), REPORT_SCHEMA + ", run string")
-        latest = bounded_broadcast(self._runs("report_runs"))
+        # One row per report date: bounded by the calendar, not by the data.
+        latest = F.broadcast(self._runs("report_runs"))
         return rows.join(latest, ["report_dt", "run"], "left_semi").select(*rules.REPORT_COLUMNS)
 
     def store_report(self, rows: DataFrame, days: Iterable[dt.date]) -> None:
