@@ -22,7 +22,7 @@ from cardwatch.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents that one task rounds together, and the most copies of any document.
-BLOCK = 4096
+BLOCK = 512
 MOST_COPIES = 3
 
 

@@ -21,7 +21,7 @@ from cardwatch.llm.batches import extended, ragged_take, slices, with_arrays
 from cardwatch.llm.pieces import MARK, Vocabulary
 
 # Words that a task remembers, and characters that it splits at a time.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 250_000
 CHARS_AT_ONCE = 200_000
 
 

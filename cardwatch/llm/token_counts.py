@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField
 from cardwatch.llm.batches import extended, slices, with_arrays
 from cardwatch.llm.pieces import MARK, Vocabulary
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 250_000
 WORDS_AT_ONCE = 20_000
 
 
