@@ -47,27 +47,29 @@ def feed_ext_of(name) -> Column:
     return F.regexp_extract(_col(name), FEED_NAME_PATTERN, 3)
 
 
+def _amount(amount) -> Column:
+    """Delivered amount text as DECIMAL(18,2), NULL where it is no number or too large for the type."""
+    text = F.trim(_col(amount))
+    return F.when(text.rlike(AMOUNT_PATTERN), F.regexp_replace(text, ",", ".").try_cast("decimal(18,2)"))
+
+
 def amount_is_valid(amount) -> Column:
-    """True when the delivered amount text is a number with '.' or ',' as decimal mark.
+    """True when the delivered amount text is a number with '.' or ',' as decimal mark that the fact can hold.
 
     Surrounding blanks are ignored; NULL is not valid.
     """
-    return F.coalesce(F.trim(_col(amount)).rlike(AMOUNT_PATTERN), F.lit(False))
+    return _amount(amount).isNotNull()
 
 
 def parse_amount(amount, fail: bool = True) -> Column:
     """Delivered amount text as DECIMAL(18,2).
 
-    With ``fail`` the expression raises at run time on a value that is not a
-    number, so a bad line stops the job instead of loading a NULL.
+    With ``fail`` the expression raises at run time on a value that is not valid, so a
+    bad line stops the job instead of loading a NULL.
     """
-    text = F.regexp_replace(F.trim(_col(amount)), ",", ".")
-    value = text.try_cast("decimal(18,2)")
     if not fail:
-        return F.when(amount_is_valid(amount), value)
-    return F.when(amount_is_valid(amount), value).otherwise(
-        F.raise_error(F.concat(F.lit("amount is not a number: "), F.coalesce(_col(amount), F.lit("NULL"))))
-    )
+        return _amount(amount)
+    return F.coalesce(_amount(amount), F.raise_error(F.concat(F.lit("not a valid amount: "), F.coalesce(_col(amount), F.lit("NULL")))).cast("decimal(18,2)"))
 
 
 def full_name(first, patronymic, last) -> Column:

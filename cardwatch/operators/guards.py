@@ -1,27 +1,8 @@
-"""Guards around joins and loads: checked broadcasts and fail-fast validation."""
+"""Fail-fast validation of loads."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Sides with at most this many rows may be broadcast.  File-level tables (one row
-# per delivered file) and the terminal dimension sit far below it; anything that
-# grows with the transaction volume is never broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``small`` hinted for broadcast if it really has at most ``max_rows`` rows.
-
-    The side is persisted so that the size check and the join share one
-    computation.  Above the bound the side is returned unhinted: the join then
-    shuffles both sides, and AQE's skew handling splits hot keys.
-    """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
 
 
 class LoadRefused(ValueError):

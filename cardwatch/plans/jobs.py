@@ -14,12 +14,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.functions import feed_date_of, feed_entity_of
 from cardwatch.operators.scd2 import history_problems
 from cardwatch.plans import blacklist as bl
-from cardwatch.plans import facts, owners, rules, terminals
+from cardwatch.plans import facts, owners, rules, summaries, terminals
 from cardwatch.plans.warehouse import Feeds, Warehouse, report_delta
 from cardwatch.session import scratch_path
-from cardwatch.sources.deliveries import deliveries, first_deliveries
+from cardwatch.sources.deliveries import deliveries
 from cardwatch.sources.ingest import StagingArea
 from cardwatch.sources.tables import Inputs
 
@@ -34,10 +35,8 @@ class Context:
     @cached_property
     def feed_days(self) -> tuple[dt.date, dt.date]:
         """First and last feed date of the delivered transaction files: the report days."""
-        firsts = first_deliveries(self.inputs.txn_feed()).select(
-            F.to_date(F.regexp_extract("source_file", r"_([0-9]{8})\.", 1), "ddMMyyyy").alias("d")
-        )
-        row = firsts.agg(F.min("d"), F.max("d")).first()
+        files = self.inputs.feed_files().where(feed_entity_of("source_file") == "transactions")
+        row = files.select(feed_date_of("source_file").alias("d")).agg(F.min("d"), F.max("d")).first()
         return row[0], row[1]
 
     @cached_property
@@ -250,6 +249,32 @@ def report_daily(spark: SparkSession, folder: str, report_date: dt.date | None =
     return rules.fraud_report(ctx.rule_inputs(day, day))
 
 
+def report_summary_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's hits per date and rule."""
+    ctx = Context(spark, folder)
+    return summaries.report_summary(rules.fraud_report(ctx.rule_inputs()), *ctx.feed_days)
+
+
+def flagged_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions behind the report, with what is needed to check or reverse them."""
+    return rules.flagged_transactions(Context(spark, folder).rule_inputs())
+
+
+def suspect_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The clients behind the report, as a worklist for investigators."""
+    return summaries.suspects(flagged_transactions(spark, folder))
+
+
+def terminal_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a terminal with its old and new values."""
+    return summaries.terminal_changes(Context(spark, folder).history)
+
+
+def load_summary_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """What each feed date's load received, stored and set aside."""
+    return summaries.load_summary(spark, Inputs(spark, folder))
+
+
 # Stored warehouse ---------------------------------------------------------------------------
 
 
@@ -316,8 +341,7 @@ def report_accumulate(spark: SparkSession, folder: str) -> DataFrame:
     wh = _fresh_warehouse(spark, "report-accumulate")
     wh.load_master(inputs)
     wh.run(feeds)
-    for day in feeds.feed_dates():
-        wh.report_day(day)
+    wh.report_again(feeds.feed_dates())
     return wh.report()
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import epoch_seconds, full_name
-from cardwatch.operators.guards import bounded_broadcast
 from cardwatch.operators.sequence import time_bucket, with_previous
 
 OWNER_COLUMNS = [
@@ -55,8 +54,12 @@ def master_orphans(cards: DataFrame, accounts: DataFrame, holders: DataFrame) ->
 
 
 def terminal_cities(history: DataFrame) -> DataFrame:
-    """Terminal versions reduced to what the as-of join needs, broadcast behind a size check."""
-    return bounded_broadcast(history.select("terminal_id", "terminal_city", "effective_from", "effective_to"))
+    """Terminal versions reduced to what the as-of join needs.
+
+    Spark broadcasts them while they are small; beyond that, its skew handling splits
+    the lines of a busy terminal.
+    """
+    return history.select("terminal_id", "terminal_city", "effective_from", "effective_to")
 
 
 def with_terminal_city(owned: DataFrame, history: DataFrame) -> DataFrame:

@@ -201,8 +201,8 @@ def probing(inputs: RuleInputs, partition_by: Sequence[str] = (), n_ops: int = 3
     return report_rows(owned, "transaction_date", AMOUNT_PROBING)
 
 
-def owner_rules(inputs: RuleInputs) -> DataFrame:
-    """``bad_passport`` and ``bad_account`` rows from one pass over the owned transactions.
+def owner_hits(inputs: RuleInputs) -> DataFrame:
+    """Owned transactions that meet ``bad_passport`` or ``bad_account``, with the rule's label in ``event_type``.
 
     An operation meeting both gives one row of each, as the two rules would.
     """
@@ -212,22 +212,40 @@ def owner_rules(inputs: RuleInputs) -> DataFrame:
         F.col("listed_from").isNotNull() & (F.col("listed_from") <= day)
     )
     account = F.coalesce(F.col("account_valid_to") <= day, F.lit(False))
-    hits = o.where(passport | account).select(
+    return o.where(passport | account).select(
         "*",
         F.explode(
             F.array_compact(F.array(F.when(passport, F.lit(BAD_PASSPORT)), F.when(account, F.lit(BAD_ACCOUNT))))
-        ).alias("_rule"),
+        ).alias("event_type"),
     )
-    return hits.select(
-        F.col("transaction_date").alias("event_dt"),
-        F.col("passport_num").alias("passport"),
-        "fio",
-        "phone",
-        F.col("_rule").alias("event_type"),
+
+
+def owner_rules(inputs: RuleInputs) -> DataFrame:
+    """``bad_passport`` and ``bad_account`` rows from one pass over the owned transactions."""
+    return owner_hits(inputs).select(
+        F.col("transaction_date").alias("event_dt"), F.col("passport_num").alias("passport"), "fio", "phone", "event_type",
         F.col("txn_day").alias("report_dt"),
     )
 
 
+FLAGGED_COLUMNS = ["transaction_id", "event_type", "report_dt", "transaction_date", "amount", "oper_type", "oper_result",
+                   "card_num", "terminal", "client_id", "passport", "fio", "phone"]
+
+
+def flagged_transactions(inputs: RuleInputs) -> DataFrame:
+    """The transactions behind the report: one row per transaction and rule.
+
+    Both operations of a city pair are flagged, each once however many partners it has.
+    """
+    events = _city_events(inputs.enriched())
+    anchors = band_anchors(events, _CLIENT_COLUMNS, "terminal_city", "_s", CITY_BAND_SECONDS)
+    cities = events.join(anchors, ["client_id", "txn_day", "terminal_city", "_s"], "left_semi").withColumn("event_type", F.lit(DIFF_CITIES))
+    probes = probing_chains(inputs.day_transactions(), (), 3).join(inputs.owners, "card_num").withColumn("event_type", F.lit(AMOUNT_PROBING))
+    parts = [p.select(*[{"report_dt": F.col("txn_day").alias("report_dt"), "passport": F.col("passport_num").alias("passport")}.get(c, c) for c in FLAGGED_COLUMNS])
+             for p in (owner_hits(inputs), cities, probes)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def fraud_report(inputs: RuleInputs) -> DataFrame:
     """The four reported rules for every report day: union with duplicates kept."""
     enriched = inputs.enriched()

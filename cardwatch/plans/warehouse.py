@@ -2,7 +2,8 @@
 
 Layout below one shared root folder:
 
-    master/<table>/                       bank master tables, written once
+    master/<table>/R/                     bank master tables, written once
+    master_runs/                          (name, run) recorded after each master table
     fact/txn_day=D/feed_date=F/           transaction fact; a feed date's lines may span days
     quarantine/feed_date=F/               lines without a transaction id
     blacklist/feed_date=F/                the blacklist after loading feed date F
@@ -31,20 +32,20 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cardwatch.operators.guards import LoadRefused, refuse_if_any
-from cardwatch.functions import amount_is_valid
+from cardwatch.functions import amount_is_valid, feed_date_of, feed_entity_of
 from cardwatch.operators.scd2 import scd2_history, scd2_merge, snapshot_calendar, snapshot_problems
 from cardwatch.operators.upsert import upsert
 from cardwatch.plans import blacklist as bl
 from cardwatch.plans import facts, owners, rules, terminals
-from cardwatch.sources.deliveries import deliveries
-from cardwatch.sources.tables import Inputs
+from cardwatch.sources.deliveries import first_deliveries
+from cardwatch.sources.tables import Inputs, read_or_empty
 
 FACT_SCHEMA = (
     "transaction_id string, transaction_date timestamp_ntz, amount decimal(18,2), card_num string, "
@@ -55,11 +56,10 @@ LOADED_SCHEMA = "entity string, source_file string, arrived_at timestamp_ntz, fe
 RUNS_SCHEMA = "report_dt date, run string"
 REPORT_SCHEMA = rules.REPORT_SCHEMA
 
-ENTITIES = ("transactions", "terminals", "passport_blacklist")
-# Files a feed date cannot load without.  A blacklist file restarts empty on the
-# first of a month and may have no lines at all; as the list is cumulative and
-# never removes anyone, a date without blacklist lines loads as an empty file.
-REQUIRED = ("transactions", "terminals")
+MASTER_RUNS_SCHEMA = "name string, run string"
+
+# Files that a feed date cannot load without; one that is listed without lines is empty, not missing.
+REQUIRED = ("transactions", "terminals", "passport_blacklist")
 
 
 def new_run_id() -> str:
@@ -68,22 +68,28 @@ def new_run_id() -> str:
 
 
 class Feeds:
-    """The three delivered feeds and their first deliveries, addressed by feed date."""
+    """The three delivered feeds and the list of their files, addressed by feed date.
+
+    ``files`` lists every delivery (source_file, arrived_at), so that a file without
+    lines is told from one that has not arrived.
+    """
 
-    def __init__(self, txn_feed: DataFrame, terminal_feed: DataFrame, blacklist_feed: DataFrame):
+    def __init__(self, txn_feed: DataFrame, terminal_feed: DataFrame, blacklist_feed: DataFrame, files: DataFrame):
         self.txn_feed = txn_feed
         self.terminal_feed = terminal_feed
         self.blacklist_feed = blacklist_feed
+        self.files = files
 
     @classmethod
     def of(cls, inputs: Inputs) -> Feeds:
-        return cls(inputs.txn_feed(), inputs.terminal_feed(), inputs.blacklist_feed())
+        return cls(inputs.txn_feed(), inputs.terminal_feed(), inputs.blacklist_feed(), inputs.feed_files())
 
     @cached_property
     def first_files(self) -> list[tuple]:
         """(entity, source_file, arrived_at, feed_date) of every first delivery; one row per file."""
-        d = deliveries(self.txn_feed, self.terminal_feed, self.blacklist_feed).where("is_first")
-        return [tuple(r) for r in d.select("entity", "source_file", "arrived_at", "feed_date").collect()]
+        first = first_deliveries(self.files)
+        columns = [feed_entity_of("source_file"), "source_file", "arrived_at", feed_date_of("source_file")]
+        return [tuple(r) for r in first.select(*columns).collect()]
 
     def feed_dates(self) -> list[dt.date]:
         return sorted({f[3] for f in self.first_files if f[3] is not None})
@@ -109,10 +115,7 @@ class Feeds:
         snap = self._lines(self.terminal_feed, files["terminals"]).select(
             "source_file", "row_no", "feed_date", terminals.KEY, *terminals.TRACKED
         )
-        if "passport_blacklist" in files:
-            black = self._lines(self.blacklist_feed, files["passport_blacklist"]).where(F.col("passport").isNotNull())
-        else:
-            black = self.blacklist_feed.limit(0).withColumn("feed_date", F.lit(day))
+        black = self._lines(self.blacklist_feed, files["passport_blacklist"]).where(F.col("passport").isNotNull())
         black = black.select(
             F.col("passport").alias("passport_num"), F.col("date").alias("entry_dt"), "feed_date", "row_no"
         )
@@ -133,10 +136,7 @@ class Warehouse:
         return "/".join([self.root, *parts])
 
     def _read(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, path, schema)
 
     def loaded_files(self) -> DataFrame:
         return self._read(self.path("loaded_files"), LOADED_SCHEMA)
@@ -173,7 +173,13 @@ class Warehouse:
         return self._version("terminal_history", terminals.terminal_history_schema(), day or self.last_loaded())
 
     def master(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path("master", name))
+        """A master table as its completed load wrote it."""
+        return self.spark.read.parquet(self.path("master", name, self._master_runs()[name]))
+
+    def _master_runs(self) -> dict[str, str]:
+        """The completed load of each master table; the first one counts."""
+        runs = self._read(self.path("master_runs"), MASTER_RUNS_SCHEMA)
+        return {r["name"]: r["run"] for r in runs.groupBy("name").agg(F.min("run").alias("run")).collect()}
 
     def _runs(self, table: str) -> DataFrame:
         """The latest recorded run per report date of ``table`` (one row per date)."""
@@ -199,9 +205,17 @@ class Warehouse:
     # Master data ----------------------------------------------------------------------------
 
     def load_master(self, inputs: Inputs) -> None:
-        """Write the three master tables with fixed types, each only if absent."""
+        """Write the three master tables with fixed types, each once.
+
+        A table counts as loaded when its write is recorded, so one that was
+        interrupted is written again.
+        """
+        done = self._master_runs()
         for name, df in (("card_holders", inputs.holders()), ("bank_accounts", inputs.accounts()), ("bank_cards", inputs.cards())):
-            df.write.mode("ignore").parquet(self.path("master", name))
+            if name not in done:
+                run = new_run_id()
+                df.write.parquet(self.path("master", name, run))
+                self.spark.createDataFrame([(name, run)], MASTER_RUNS_SCHEMA).write.mode("append").parquet(self.path("master_runs"))
 
     def card_owners(self) -> DataFrame:
         return owners.card_owners(self.master("bank_cards"), self.master("bank_accounts"), self.master("card_holders"))
@@ -230,22 +244,24 @@ class Warehouse:
         )
         refuse_if_any(txn_problems.unionByName(snap_problems), f"feed date {day} refused")
 
-        facts.typed_fact(txn).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "txn_day", "feed_date"
-        ).parquet(self.path("fact"))
-        facts.quarantine(txn).write.mode("overwrite").parquet(self.path("quarantine", f"feed_date={day.isoformat()}"))
-
+        dated = f"feed_date={day.isoformat()}"
         incoming = bl.blacklist_from_lines(black)
-        upsert(self.blacklist(last), incoming, "passport_num", keep_earliest=["first_feed_date"]).write.mode(
-            "overwrite"
-        ).parquet(self.path("blacklist", f"feed_date={day.isoformat()}"))
-
-        load_ts = dt.datetime.combine(day, dt.time())
+        blacklist = upsert(self.blacklist(last), incoming, "passport_num", keep_earliest=["first_feed_date"])
         merged = scd2_merge(
             self.history(last), snap.select(terminals.KEY, *terminals.TRACKED),
-            terminals.KEY, terminals.TRACKED, load_ts, null_safe,
+            terminals.KEY, terminals.TRACKED, dt.datetime.combine(day, dt.time()), null_safe,
         )
-        merged.write.mode("overwrite").parquet(self.path("terminal_history", f"feed_date={day.isoformat()}"))
+        fact = facts.typed_fact(txn).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # The four tables don't depend on each other, so their jobs run side by side.
+        with ThreadPoolExecutor(4) as pool:
+            writes = [
+                pool.submit(fact.partitionBy("txn_day", "feed_date").parquet, self.path("fact")),
+                pool.submit(facts.quarantine(txn).write.mode("overwrite").parquet, self.path("quarantine", dated)),
+                pool.submit(blacklist.write.mode("overwrite").parquet, self.path("blacklist", dated)),
+                pool.submit(merged.write.mode("overwrite").parquet, self.path("terminal_history", dated)),
+            ]
+            for write in writes:
+                write.result()
 
         self.mark_loaded(feeds.files_of(day).values())
 
@@ -338,6 +354,10 @@ class Warehouse:
         listed = owners.owners_with_listing(self.card_owners(), self.blacklist())
         return rules.RuleInputs(self.fact(), listed, self.history(), first_day, last_day)
 
+    def report_again(self, days: list[dt.date]) -> None:
+        """Compute the reports of several dates at once from the committed state; they supersede the earlier ones."""
+        self.store_report(rules.fraud_report(self.rule_inputs(min(days), max(days))).where(F.col("report_dt").isin(days)), days)
+
     def report_day(self, day: dt.date) -> DataFrame:
         """Compute ``day``'s report from the committed state; it supersedes the date's earlier rows."""
         self.store_report(rules.fraud_report(self.rule_inputs(day, day)), [day])
@@ -363,18 +383,22 @@ class Warehouse:
         )
 
     def run_day(self, feeds: Feeds, day: dt.date) -> None:
-        """The production step for one date: load it, report it, export the report."""
+        """The production step for one date: load it, report it, export the report; each unless it is recorded as done."""
         self.load_day(feeds, day)
-        self.report_day(day)
-        self.export(day)
+        if day not in self._done("report_runs"):
+            self.report_day(day)
+        if day not in self._done("export_runs"):
+            self.export(day)
+
+    def _done(self, table: str) -> set[dt.date]:
+        return {r["report_dt"] for r in self._runs(table).collect()}
 
     def run(self, feeds: Feeds, days: Iterable[dt.date] | None = None) -> None:
-        """Load, report and export each date in order, skipping dates already loaded."""
-        done = set(self.loaded_days())
+        """Load, report and export each date in order; what a stopped run left undone is made up for."""
+        done = set(self.loaded_days()) & self._done("report_runs") & self._done("export_runs")
         for day in days if days is not None else feeds.feed_dates():
-            if day in done:
-                continue
-            self.run_day(feeds, day)
+            if day not in done:
+                self.run_day(feeds, day)
 
 
 def report_as_text(report: DataFrame) -> DataFrame:

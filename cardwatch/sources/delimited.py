@@ -1,13 +1,17 @@
 """Delimited (CSV) transaction files: ``transactions_DDMMYYYY.txt``, ';'-separated with a header.
 
-Columns are picked by header name and read as text, so leading zeros and
-blanks survive; empty fields become NULL.  The amount is parsed with either
-decimal mark and fails the job when it is not a number; a missing file fails
-the read.
+Columns are picked by each file's own header and read as text, so leading zeros and
+blanks survive; empty fields become NULL.  The amount is parsed with either decimal
+mark and fails the job when it is not a number, and so does an expected file that is
+missing.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,23 +22,35 @@ TXN_TEXT_COLUMNS = [
 ]
 
 
-def read_delimited(spark: SparkSession, path: str, pattern: str, sep: str = ";") -> DataFrame:
-    """Every matching file under ``path`` as text columns named by its header, plus ``source_file``."""
-    df = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("mode", "FAILFAST")
-        .option("pathGlobFilter", pattern)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+def read_delimited(
+    spark: SparkSession, path: str, pattern: str, columns: list[str], sep: str = ";", expected: Iterable[str] = ()
+) -> DataFrame:
+    """These columns of every matching file under ``path`` as text, plus ``source_file``.
+
+    Files are read together with those that have the same header, so the order of
+    columns may differ between files and further columns are ignored.
+    """
+    text = spark.read.option("pathGlobFilter", pattern).text(path)
+    named = reduce(lambda a, b: a & b, [F.array_contains(F.split("value", sep), c) for c in columns])
+    # A header is the one line that names all columns: one row per file.
+    found = text.where(named).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("name"), "value").collect()
+    missing = sorted(set(expected) - {f["name"] for f in found})
+    if missing or not found:
+        raise FileNotFoundError(f"no file with a complete header: {', '.join(missing) or pattern}")
+    by_header = defaultdict(list)
+    for f in found:
+        by_header[f["value"]].append(f["path"])
+    reader = spark.read.options(header=True, sep=sep, mode="FAILFAST", enforceSchema=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    parts = [
+        reader.schema(", ".join(f"`{c}` string" for c in header.split(sep))).csv(paths).select(*columns, F.col("_metadata.file_name").alias("source_file"))
+        for header, paths in by_header.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def read_transaction_files(spark: SparkSession, path: str) -> DataFrame:
-    """Typed rows of every ``transactions_*.txt`` file under ``path``."""
-    raw = read_delimited(spark, path, "transactions_*.txt")
+def read_transaction_files(spark: SparkSession, path: str, expected: Iterable[str] = ()) -> DataFrame:
+    """Typed rows of every ``transactions_*.txt`` file under ``path``; the job fails if an expected file is missing."""
+    raw = read_delimited(spark, path, "transactions_*.txt", TXN_TEXT_COLUMNS, expected=expected)
     return raw.select(
         "source_file",
         "transaction_id",

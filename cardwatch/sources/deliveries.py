@@ -2,8 +2,8 @@
 
 A delivery is one arrival of a named file: a distinct ``(source_file, arrived_at)``.
 Files are sometimes delivered twice as identical copies; only the first delivery
-of a name counts.  The file-level tables here have one row per delivery, so they
-stay tiny whatever the line volume, and are broadcast behind a size check.
+of a name counts.  The file-level tables here have one row per delivery: they grow
+with the calendar and not with the line volume, so they are broadcast.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions import feed_date_of, feed_entity_of, feed_ext_of
-from cardwatch.operators.guards import bounded_broadcast
 
 
 def deliveries(*feeds: DataFrame) -> DataFrame:
@@ -49,9 +48,9 @@ def first_delivery_lines(feed: DataFrame) -> DataFrame:
     """The lines of ``feed`` that belong to the first delivery of their file, with ``feed_date``.
 
     Later deliveries of a name are dropped even if their content differs.  The
-    file table (unique per delivery) is broadcast behind a row-count check and
-    joined where the lines are read, without a shuffle.
+    file table (unique per delivery) is broadcast and joined where the lines are read,
+    without a shuffle.
     """
     firsts = first_deliveries(feed).withColumn("feed_date", feed_date_of("source_file"))
     # One row per file: the feed date is parsed once per file, not once per line.
-    return feed.join(bounded_broadcast(firsts), ["source_file", "arrived_at"], "inner")
+    return feed.join(F.broadcast(firsts), ["source_file", "arrived_at"], "inner")

@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cardwatch.functions import feed_date_of
-from cardwatch.operators.guards import bounded_broadcast
 from cardwatch.sources.deliveries import first_deliveries
+from cardwatch.sources.tables import read_or_empty
 
 CONSUMED_SCHEMA = "source_file string, arrived_at timestamp_ntz, consumed_at timestamp"
 
@@ -31,10 +30,7 @@ class StagingArea:
         return f"{self.root}/{name}"
 
     def consumed(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self._path("consumed"))
-        except AnalysisException:
-            return self.spark.createDataFrame([], CONSUMED_SCHEMA)
+        return read_or_empty(self.spark, self._path("consumed"), CONSUMED_SCHEMA)
 
     def pending(self, feed: DataFrame) -> DataFrame:
         """First deliveries of names not yet consumed."""
@@ -45,7 +41,7 @@ class StagingArea:
         todo = self.pending(feed).persist()
         names = [r["source_file"] for r in todo.select("source_file").collect()]
         if names:
-            lines = feed.join(bounded_broadcast(todo), ["source_file", "arrived_at"], "left_semi")
+            lines = feed.join(F.broadcast(todo), ["source_file", "arrived_at"], "left_semi")
             lines.withColumn("feed_date", feed_date_of("source_file")).drop("arrived_at").write.mode(
                 "overwrite"
             ).option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(self._path("lines"))
@@ -60,9 +56,6 @@ class StagingArea:
 
     def staged(self) -> DataFrame:
         """Lines of every consumed file."""
-        try:
-            lines = self.spark.read.parquet(self._path("lines"))
-        except AnalysisException:
-            return self.spark.createDataFrame([], "source_file string")
-        return lines.join(bounded_broadcast(self.consumed().select("source_file").distinct()), "source_file", "left_semi")
+        lines = read_or_empty(self.spark, self._path("lines"), "source_file string")
+        return lines.join(F.broadcast(self.consumed().select("source_file").distinct()), "source_file", "left_semi")
 

@@ -7,6 +7,7 @@ rows of delivered files: every line carries its ``source_file``, the delivery's
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 HOLDERS = "card_holders"
@@ -15,6 +16,7 @@ CARDS = "bank_cards"
 TXN_FEED = "txn_feed"
 TERMINAL_FEED = "terminal_feed"
 BLACKLIST_FEED = "blacklist_feed"
+FEED_FILES = "feed_files"
 
 # Column lists picked by name; extra columns in a source are ignored.
 HOLDER_COLUMNS = [
@@ -31,13 +33,23 @@ TERMINAL_COLUMNS = ["terminal_id", "terminal_type", "terminal_city", "terminal_a
 BLACKLIST_COLUMNS = ["passport", "date"]
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, or an empty one where nothing has been written yet; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table of a folder of Parquet datasets."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 class Inputs:
-    """The six raw tables of one folder, read lazily and pruned by the jobs that use them."""
+    """The raw tables of one folder, read lazily and pruned by the jobs that use them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -63,3 +75,7 @@ class Inputs:
 
     def blacklist_feed(self) -> DataFrame:
         return self._read(BLACKLIST_FEED)
+
+    def feed_files(self) -> DataFrame:
+        """Every landed piece of every delivered feed file, also of files without lines."""
+        return self._read(FEED_FILES)

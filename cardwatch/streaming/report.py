@@ -1,83 +1,55 @@
 """The daily load and report, driven by file arrivals.
 
-Deliveries of the three feeds are staged as they arrive (each file name once,
-from its first delivery).  A feed date is loaded and reported, exactly as the
-production loop does, once its transaction and terminal files have arrived and
-its blacklist file has arrived too — or the blacklist feed has moved past that
-date, since a month's first file can be empty — and every earlier date is done.
-The warehouse's record of loaded dates makes a restart skip what is done.
+The lines of the three feeds and the list of delivered files are stored as they
+arrive.  A file is listed once it has landed whole, also if it has no lines, so the
+list is read last.  A feed date is loaded and reported, exactly as the production loop
+does, once its three files are listed and every earlier date is done.  The warehouse
+records what it has loaded, reported and exported, so a restart goes on from there.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardwatch.plans.warehouse import Feeds, Warehouse
+from cardwatch.plans.warehouse import REQUIRED, Feeds, Warehouse, new_run_id
 from cardwatch.sources.tables import Inputs
-from cardwatch.streaming.feeds import Store, _one, new_deliveries, run_stream
+from cardwatch.streaming.feeds import Store, lines_of, run_stream
 
-ENTITY_OF = {"transactions": "txn", "terminals": "terminals", "passport_blacklist": "blacklist"}
+# The order in which landed files are taken: the list of files comes last.
+FEEDS = ("txn", "terminals", "blacklist", "files")
 
 
 class ReportStream:
     def __init__(self, spark: SparkSession, root: str, master: Inputs):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.stages = {e: Store(spark, f"{self.root}/staged/{e}") for e in ENTITY_OF.values()}
+        self.stages = {feed: Store(spark, f"{self.root}/staged/{feed}") for feed in FEEDS}
         self.warehouse = Warehouse(spark, f"{self.root}/warehouse")
         self.warehouse.load_master(master)
 
-    def _staged(self, entity: str, template: StructType) -> DataFrame:
-        stage = self.stages[entity]
-        names = [r["source_file"] for r in stage.consumed()]
-        if not names:
-            return self.spark.createDataFrame([], template)
-        return stage.read("lines", "source_file string").where(F.col("source_file").isin(names)).drop("feed_date")
-
-    def _handler(self, entity: str):
-        stage = self.stages[entity]
+    def _stage(self, feed: str):
+        store = self.stages[feed]
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            for file in new_deliveries(batch, stage):
-                _one(batch, file).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                    "source_file"
-                ).parquet(stage.path("lines"))
-                stage.mark(*file)
-            self.advance()
+            files = store.new_files(batch, batch_id)
+            if files is not None:
+                run = new_run_id()
+                store.append("lines", lines_of(batch, files).drop("feed_date"), run)
+                store.record(files, batch_id, run)
 
         return handle
 
-    def _dates(self, entity: str) -> set[dt.date]:
-        return {r["feed_date"] for r in self.stages[entity].consumed()}
-
-    def advance(self) -> list[dt.date]:
-        """Load and report every ready date in order; stops at the first date that is not ready."""
-        txn, term, black = self._dates("txn"), self._dates("terminals"), self._dates("blacklist")
-        done = set(self.warehouse.loaded_days())
-        reported = []
-        for day in sorted(txn | term | black):
-            if day in done:
-                continue
-            ready = day in txn and day in term and (day in black or any(d > day for d in black))
-            if not ready:
-                break
-            self.warehouse.run_day(self._feeds(), day)
-            reported.append(day)
-        return reported
-
-    def _feeds(self) -> Feeds:
-        return Feeds(self._staged("txn", self._schemas["txn"]), self._staged("terminals", self._schemas["terminals"]),
-                     self._staged("blacklist", self._schemas["blacklist"]))
-
     def run(self, landings: dict[str, str], schemas: dict[str, StructType]) -> None:
-        """Process what has landed for each feed, loading and reporting dates as they become ready."""
-        self._schemas = schemas
-        for entity, landing in landings.items():
-            stage = self.stages[entity]
-            run_stream(self.spark, landing, schemas[entity], stage.checkpoint(), self._handler(entity))
-        self.advance()
-
+        """Take what has landed for each feed, then load and report every date that is ready, in order."""
+        for feed in FEEDS:
+            store = self.stages[feed]
+            run_stream(self.spark, landings[feed], schemas[feed], store.checkpoint(), self._stage(feed))
+        staged = [self.stages[f].read("lines", ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in schemas[f])) for f in FEEDS]
+        feeds = Feeds(*staged)
+        ready = []
+        for day in feeds.feed_dates():
+            if len(feeds.files_of(day)) < len(REQUIRED):
+                break
+            ready.append(day)
+        self.warehouse.run(feeds, ready)

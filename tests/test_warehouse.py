@@ -66,7 +66,7 @@ def test_refused_date_stops_the_run_and_keeps_earlier_dates(spark, sf001):
     name = clean.files_of(days[3])["transactions"][1]
     # A repeated id planted in the fourth date's file, made up for the test.
     dup = txn.where(txn.source_file == name).limit(1)
-    feeds = Feeds(txn.unionByName(dup.withColumn("line_no", dup.line_no + 1_000_000)), inputs.terminal_feed(), inputs.blacklist_feed())
+    feeds = Feeds(txn.unionByName(dup.withColumn("line_no", dup.line_no + 1_000_000)), inputs.terminal_feed(), inputs.blacklist_feed(), inputs.feed_files())
     wh = fresh(spark)
     with pytest.raises(LoadRefused):
         wh.backfill(feeds)
@@ -107,3 +107,47 @@ def test_export_round_trip_keeps_blanks_commas_and_quotes(spark):
     assert "event_dt,passport,fio,phone,event_type,report_dt" in text
     assert '2025-03-01 10:00:00,1 2,"Ann ""A"", B ",,BAD_ACCOUNT,2025-03-01' in text
     assert '"",BAD_PASSPORT' in text
+
+
+@pytest.mark.parametrize("step", ["report_day", "export"])
+def test_a_stop_after_the_load_or_the_report_is_made_up_for(spark, sf001, monkeypatch, step):
+    inputs = Inputs(spark, sf001)
+    feeds = Feeds.of(inputs)
+    days = feeds.feed_dates()[:2]
+    wh = fresh(spark)
+    wh.load_master(inputs)
+    real = getattr(Warehouse, step)
+
+    def stop(self, day):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(Warehouse, step, stop)
+    with pytest.raises(RuntimeError):
+        wh.run(feeds, days)
+    monkeypatch.setattr(Warehouse, step, real)
+    again = Warehouse(spark, wh.root)
+    again.run(feeds, days)
+    expected = jobs.report_as_run_daily(spark, sf001).where(f"report_dt <= '{days[-1]}'")
+    assert rows_of_spark(again.report()) == rows_of_spark(expected)
+    assert again.read_export(days[-1]).count() == again.report().count()
+
+
+def test_a_date_waits_for_its_blacklist_file(spark, sf001):
+    inputs = Inputs(spark, sf001)
+    days = Feeds.of(inputs).feed_dates()[:2]
+    name = f"passport_blacklist_{days[0]:%d%m%Y}.xlsx"
+    files = inputs.feed_files()
+    wh = fresh(spark)
+    feeds = Feeds(inputs.txn_feed(), inputs.terminal_feed(), inputs.blacklist_feed(), files.where(files.source_file != name))
+    with pytest.raises(LoadRefused):
+        wh.load_day(feeds, days[0])
+    assert wh.loaded_days() == []
+    wh.load_day(Feeds.of(inputs), days[0])
+    assert wh.blacklist().count() > 0
+
+
+def test_an_interrupted_master_load_is_repaired(spark, sf001, monkeypatch):
+    wh = fresh(spark)
+    spark.range(3).write.parquet(wh.path("master", "card_holders", "broken"))
+    wh.load_master(Inputs(spark, sf001))
+    assert wh.master("card_holders").count() == Inputs(spark, sf001).holders().count()
