@@ -164,7 +164,7 @@ class Warehouse:
     def _version(self, table: str, schema: str, day: dt.date | None) -> DataFrame:
         if day is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path(table, f"feed_date={day.isoformat()}"))
+        return self.spark.read.schema(schema).parquet(self.path(table, f"feed_date={day.isoformat()}"))
 
     def blacklist(self, day: dt.date | None = None) -> DataFrame:
         return self._version("blacklist", BLACKLIST_SCHEMA, day or self.last_loaded())

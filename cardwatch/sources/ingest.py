@@ -56,6 +56,8 @@ class StagingArea:
 
     def staged(self) -> DataFrame:
         """Lines of every consumed file."""
-        lines = read_or_empty(self.spark, self._path("lines"), "source_file string")
+        if self.consumed().isEmpty():
+            return self.spark.createDataFrame([], "source_file string")
+        lines = self.spark.read.parquet(self._path("lines"))
         return lines.join(F.broadcast(self.consumed().select("source_file").distinct()), "source_file", "left_semi")
 

@@ -34,11 +34,14 @@ BLACKLIST_COLUMNS = ["passport", "date"]
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stored table, or an empty one where nothing has been written yet; any other failure is raised."""
+    """A stored table, or an empty one where nothing has been written yet; any other failure is raised.
+
+    The schema is given, so that no job has to look it up in the files.
+    """
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
-        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
