@@ -109,15 +109,11 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("transaction_id").isNull())
 
 
-def build_fact(txn_feed: DataFrame, check: bool = True) -> DataFrame:
-    """The fact of every first-delivered line with an id, refused if any line breaks the load.
-
-    The check is one narrow job over ids and amounts; the returned fact is lazy.
-    """
+def checked_lines(txn_feed: DataFrame) -> DataFrame:
+    """The lines of every first-delivered file, refused if any of them breaks the load."""
     lines = staged_lines(txn_feed)
-    if check:
-        refuse_if_any(load_problems(lines), "transaction feed refused")
-    return typed_fact(lines)
+    refuse_if_any(load_problems(lines), "transaction feed refused")
+    return lines
 
 
 def late_arrivals(txn_feed: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from cardwatch.plans.warehouse import Feeds, Warehouse, report_delta
 from cardwatch.session import scratch_path
 from cardwatch.sources.deliveries import deliveries
 from cardwatch.sources.ingest import StagingArea
-from cardwatch.sources.tables import Inputs
+from cardwatch.sources.tables import MASTERS, Inputs
 
 
 class Context:
@@ -41,7 +41,8 @@ class Context:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return facts.build_fact(self.inputs.txn_feed())
+        """The fact as a load stores it; the load itself refuses repeated ids, so they are not looked for again."""
+        return facts.typed_fact(facts.staged_lines(self.inputs.txn_feed()))
 
     @cached_property
     def owners(self) -> DataFrame:
@@ -87,7 +88,11 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_append(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction fact of every first-delivered line with an id; refused on repeated ids or bad amounts."""
-    return Context(spark, folder).fact
+    ctx = Context(spark, folder)
+    lines = facts.checked_lines(ctx.inputs.txn_feed())
+    wh = _fresh_warehouse(spark, "fact-append")
+    wh.store_fact(lines)
+    return wh.fact(ctx.feed_days[1])
 
 
 def fact_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +110,10 @@ def terminal_snapshot_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def blacklist_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The passport blacklist after every file: last listing wins, nothing is removed."""
-    return Context(spark, folder).blacklist
+    ctx = Context(spark, folder)
+    wh, last = _fresh_warehouse(spark, "blacklist"), ctx.feed_days[1]
+    wh.store_blacklist(ctx.blacklist, last)
+    return wh.blacklist(last)
 
 
 def blacklist_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +128,10 @@ def blacklist_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def terminal_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 terminal history after every snapshot, plain inequality as change test."""
-    return Context(spark, folder).history
+    ctx = Context(spark, folder)
+    wh, last = _fresh_warehouse(spark, "terminal-history"), max(ctx.snapshots.dates)
+    wh.store_history(ctx.history, last)
+    return wh.history(last)
 
 
 def terminal_scd2_history_null_safe(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +143,9 @@ def terminal_scd2_merge(spark: SparkSession, folder: str, feed_date: dt.date | N
     """The history of all earlier snapshots with the snapshot of ``feed_date`` (default: the last) merged in."""
     ctx = Context(spark, folder)
     day = feed_date or max(ctx.snapshots.dates)
-    return terminals.merge_day(spark, ctx.inputs.terminal_feed(), day)
+    wh = _fresh_warehouse(spark, "terminal-merge")
+    wh.store_history(terminals.merge_day(spark, ctx.inputs.terminal_feed(), day), day)
+    return wh.history(day)
 
 
 def terminal_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,15 +251,22 @@ def rule_probing_per_card_min3(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """The four reported rules for every report day at once."""
-    return rules.fraud_report(Context(spark, folder).rule_inputs())
+    """The four reported rules for every report day at once, stored by report date."""
+    ctx = Context(spark, folder)
+    lo, hi = ctx.feed_days
+    wh = _fresh_warehouse(spark, "report-backfill")
+    wh.store_report(rules.fraud_report(ctx.rule_inputs()), days_between(lo, hi))
+    return wh.report()
 
 
 def report_daily(spark: SparkSession, folder: str, report_date: dt.date | None = None) -> DataFrame:
-    """The four reported rules for one date (default: the last feed date)."""
+    """The four reported rules for one date (default: the last feed date), stored and exported."""
     ctx = Context(spark, folder)
     day = report_date or ctx.feed_days[1]
-    return rules.fraud_report(ctx.rule_inputs(day, day))
+    wh = _fresh_warehouse(spark, "report-daily")
+    wh.store_report(rules.fraud_report(ctx.rule_inputs(day, day)), [day])
+    wh.export(day)
+    return wh.report()
 
 
 def report_summary_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,6 +298,11 @@ def load_summary_by_day(spark: SparkSession, folder: str) -> DataFrame:
 # Stored warehouse ---------------------------------------------------------------------------
 
 
+def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
+    """Every day from the first to the last."""
+    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
 def _fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     """A warehouse in a new folder below the cluster's shared checkpoint folder."""
     return Warehouse(spark, scratch_path(spark, purpose))
@@ -292,6 +317,17 @@ def master_load(spark: SparkSession, folder: str) -> DataFrame:
     return wh.master("card_holders")
 
 
+def master_changes_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The three master tables after the bank's change logs, as one list; a second run finds nothing left to apply."""
+    inputs = Inputs(spark, folder)
+    wh = _fresh_warehouse(spark, "master-changes")
+    wh.load_master(inputs)
+    for _ in range(2):
+        for name in MASTERS:
+            wh.change_master(name, inputs.changes(name))
+    return owners.master_rows(wh.master("card_holders"), wh.master("bank_accounts"), wh.master("bank_cards"))
+
+
 def load_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Load every feed date in order into a new warehouse; returns the stored fact."""
     wh = _fresh_warehouse(spark, "load-backfill")
@@ -350,11 +386,9 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
     ctx = Context(spark, folder)
     wh = _fresh_warehouse(spark, "report-export")
     lo, hi = ctx.feed_days
-    wh.store_report(rules.fraud_report(ctx.rule_inputs()), [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)])
-    day = lo
-    while day <= hi:
+    wh.store_report(rules.fraud_report(ctx.rule_inputs()), days_between(lo, hi))
+    for day in days_between(lo, hi):
         wh.export(day)
-        day += dt.timedelta(days=1)
     return wh.read_export(hi)
 
 

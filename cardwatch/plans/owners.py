@@ -42,6 +42,16 @@ def owners_with_listing(owners: DataFrame, blacklist: DataFrame) -> DataFrame:
     return owners.join(bl, "passport_num", "left")
 
 
+def master_rows(holders: DataFrame, accounts: DataFrame, cards: DataFrame) -> DataFrame:
+    """The three master tables as one list: ``ref`` is an account's client or a card's account."""
+    h = holders.select(F.lit("client").alias("master"), F.col("client_id").alias("id"), F.lit(None).cast("string").alias("ref"),
+                       F.col("passport_valid_to").alias("valid_to"), "last_name", "first_name", "patronymic", "date_of_birth",
+                       "passport_num", "phone", "create_dt", "update_dt")
+    a = accounts.select(F.lit("account").alias("master"), F.col("account").alias("id"), F.col("client").alias("ref"), "valid_to", "create_dt", "update_dt")
+    c = cards.select(F.lit("card").alias("master"), F.col("card_num").alias("id"), F.col("account").alias("ref"), "create_dt", "update_dt")
+    return h.unionByName(a, allowMissingColumns=True).unionByName(c, allowMissingColumns=True)
+
+
 def master_orphans(cards: DataFrame, accounts: DataFrame, holders: DataFrame) -> DataFrame:
     """Accounts whose client is no holder and cards whose account is no account (NULL counts)."""
     acc = accounts.join(holders.select(F.col("client_id").alias("client")), "client", "left_anti").select(

@@ -20,7 +20,8 @@ Rules:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +89,15 @@ class RuleInputs:
         """Report-day transactions with their card's owner; cards without an owner drop out."""
         return self.day_transactions().join(self.owners, "card_num")
 
+    def owned_by(self, *suspect: Callable[[Column], Column]) -> DataFrame:
+        """Report-day transactions of owners who meet one of the conditions by the last report day.
+
+        Conditions take a day and only ever turn from false to true, so they can pick
+        the few owners of interest before the join; the caller applies them by day.
+        """
+        picked = reduce(Column.__or__, [condition(F.lit(self.last_day)) for condition in suspect])
+        return self.day_transactions().join(self.owners.where(picked), "card_num")
+
     def enriched(self) -> DataFrame:
         """Owned transactions with their terminal's city at the transaction's time."""
         return with_terminal_city(self.owned(), self.history)
@@ -99,6 +109,16 @@ class RuleInputs:
         return o.join(h, o["terminal"] == h["terminal_id"]).drop("terminal_id")
 
 
+def passport_is_bad(day: Column) -> Column:
+    """Whether an owner's passport had expired or was blacklisted by ``day``; NULL counts as no."""
+    return (F.col("passport_valid_to") <= day) | (F.col("listed_from") <= day)
+
+
+def account_is_bad(day: Column) -> Column:
+    """Whether a card's account contract had ended by ``day``; NULL counts as no."""
+    return F.col("account_valid_to") <= day
+
+
 def bad_passport(inputs: RuleInputs) -> DataFrame:
     """Operations whose owner's passport expired on or before the day, or was listed by then.
 
@@ -106,17 +126,12 @@ def bad_passport(inputs: RuleInputs) -> DataFrame:
     before the day, so a backfilled day never sees a later listing.  A passport
     both expired and listed gives one row.
     """
-    o = inputs.owned()
-    day = F.col("txn_day")
-    expired = F.col("passport_valid_to").isNotNull() & (F.col("passport_valid_to") <= day)
-    listed = F.col("listed_from").isNotNull() & (F.col("listed_from") <= day)
-    return report_rows(o.where(expired | listed), "transaction_date", BAD_PASSPORT)
+    return report_rows(inputs.owned_by(passport_is_bad).where(passport_is_bad(F.col("txn_day"))), "transaction_date", BAD_PASSPORT)
 
 
 def bad_account(inputs: RuleInputs) -> DataFrame:
     """Operations on a card whose account contract ended on or before the day."""
-    o = inputs.owned()
-    return report_rows(o.where(F.col("account_valid_to") <= F.col("txn_day")), "transaction_date", BAD_ACCOUNT)
+    return report_rows(inputs.owned_by(account_is_bad).where(account_is_bad(F.col("txn_day"))), "transaction_date", BAD_ACCOUNT)
 
 
 def _city_events(enriched: DataFrame) -> DataFrame:
@@ -206,13 +221,8 @@ def owner_hits(inputs: RuleInputs) -> DataFrame:
 
     An operation meeting both gives one row of each, as the two rules would.
     """
-    o = inputs.owned()
-    day = F.col("txn_day")
-    passport = (F.col("passport_valid_to").isNotNull() & (F.col("passport_valid_to") <= day)) | (
-        F.col("listed_from").isNotNull() & (F.col("listed_from") <= day)
-    )
-    account = F.coalesce(F.col("account_valid_to") <= day, F.lit(False))
-    return o.where(passport | account).select(
+    passport, account = passport_is_bad(F.col("txn_day")), account_is_bad(F.col("txn_day"))
+    return inputs.owned_by(passport_is_bad, account_is_bad).where(passport | account).select(
         "*",
         F.explode(
             F.array_compact(F.array(F.when(passport, F.lit(BAD_PASSPORT)), F.when(account, F.lit(BAD_ACCOUNT))))

@@ -369,3 +369,33 @@ FROM txn_first WHERE transaction_id IS NULL"""
 STAGED_LINES = _with(TXN_FIRST) + """SELECT source_file, line_no, transaction_id, transaction_date, amount, card_num,
        oper_type, oper_result, terminal, feed_date
 FROM txn_first"""
+
+# The master tables after their change logs: each row is compared with the one before it.
+MASTERS_AFTER_CHANGES = """
+WITH history AS (
+  SELECT 'client' AS master, client_id AS id, NULL::VARCHAR AS ref, passport_valid_to AS valid_to, last_name, first_name,
+         patronymic, date_of_birth, passport_num, phone, create_dt AS day, update_dt, -1 AS no FROM card_holders
+  UNION ALL
+  SELECT 'client', client_id, NULL, passport_valid_to, last_name, first_name,
+         patronymic, date_of_birth, passport_num, phone, change_day, NULL, change_no FROM holder_changes
+  UNION ALL
+  SELECT 'account', account, client, valid_to, NULL, NULL, NULL, NULL, NULL, NULL, create_dt, update_dt, -1 FROM bank_accounts
+  UNION ALL
+  SELECT 'account', account, client, valid_to, NULL, NULL, NULL, NULL, NULL, NULL, change_day, NULL, change_no FROM account_changes
+  UNION ALL
+  SELECT 'card', card_num, account, NULL, NULL, NULL, NULL, NULL, NULL, NULL, create_dt, update_dt, -1 FROM bank_cards
+  UNION ALL
+  SELECT 'card', card_num, account, NULL, NULL, NULL, NULL, NULL, NULL, NULL, change_day, NULL, change_no FROM card_changes
+), carried AS (
+  SELECT *, row(ref, valid_to, last_name, first_name, patronymic, date_of_birth, passport_num, phone) AS vals FROM history
+), steps AS (
+  SELECT *, CASE WHEN lag(no) OVER w IS NOT NULL AND lag(vals) OVER w IS DISTINCT FROM vals THEN day ELSE update_dt END AS changed,
+         first_value(day) OVER w AS create_day, row_number() OVER (PARTITION BY master, id ORDER BY no DESC) AS from_last
+  FROM carried WINDOW w AS (PARTITION BY master, id ORDER BY no)
+), latest_change AS (
+  SELECT master, id, arg_max(changed, no) FILTER (WHERE changed IS NOT NULL) AS update_dt FROM steps GROUP BY master, id
+)
+SELECT s.master, s.id, ref, valid_to, last_name, first_name, patronymic, date_of_birth, passport_num, phone,
+       create_day AS create_dt, c.update_dt
+FROM steps s JOIN latest_change c ON s.master = c.master AND s.id = c.id WHERE from_last = 1
+"""

@@ -2,14 +2,14 @@
 
 Layout below one shared root folder:
 
-    master/<table>/R/                     bank master tables, written once
-    master_runs/                          (name, run) recorded after each master table
+    master/<table>/R/                     bank master tables as of run R
+    master_runs/                          (name, run, last_change) recorded after each master table
     fact/txn_day=D/feed_date=F/           transaction fact; a feed date's lines may span days
     quarantine/feed_date=F/               lines without a transaction id
     blacklist/feed_date=F/                the blacklist after loading feed date F
     terminal_history/feed_date=F/         the terminal history after loading feed date F
     loaded_files/                         one row per consumed feed file, written last
-    report/report_dt=D/run=R/             report rows of report date D written by run R
+    report/run=R/report_dt=D/             report rows of report date D written by run R
     report_runs/                          (report_dt, run) recorded after each report run
     exports/report_YYYY-MM-DD/R/          CSV export of the whole report up to that date, run R
     export_runs/                          (report_dt, run) recorded after each export
@@ -29,23 +29,25 @@ of each date, so re-reporting a date supersedes its rows without deleting any.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 import uuid
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.guards import LoadRefused, refuse_if_any
 from cardwatch.functions import amount_is_valid, feed_date_of, feed_entity_of
+from cardwatch.operators.scd1 import apply_changes
 from cardwatch.operators.scd2 import scd2_history, scd2_merge, snapshot_calendar, snapshot_problems
 from cardwatch.operators.upsert import upsert
 from cardwatch.plans import blacklist as bl
 from cardwatch.plans import facts, owners, rules, terminals
 from cardwatch.sources.deliveries import first_deliveries
-from cardwatch.sources.tables import Inputs, read_or_empty
+from cardwatch.sources.tables import AUDIT_COLUMNS, MASTERS, Inputs, read_or_empty
 
 FACT_SCHEMA = (
     "transaction_id string, transaction_date timestamp_ntz, amount decimal(18,2), card_num string, "
@@ -56,7 +58,10 @@ LOADED_SCHEMA = "entity string, source_file string, arrived_at timestamp_ntz, fe
 RUNS_SCHEMA = "report_dt date, run string"
 REPORT_SCHEMA = rules.REPORT_SCHEMA
 
-MASTER_RUNS_SCHEMA = "name string, run string"
+MASTER_RUNS_SCHEMA = "name string, run string, last_change long"
+
+# Reports computed side by side while later dates load.
+REPORTS_AT_ONCE = 4
 
 # Files that a feed date cannot load without; one that is listed without lines is empty, not missing.
 REQUIRED = ("transactions", "terminals", "passport_blacklist")
@@ -129,6 +134,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._days: list[dt.date] | None = None
+        # Reports may end together, and two jobs must not append to one folder at a time.
+        self._recording = threading.Lock()
 
     # Paths and reads ------------------------------------------------------------------------
 
@@ -153,9 +160,9 @@ class Warehouse:
         days = self.loaded_days()
         return days[-1] if days else None
 
-    def fact(self) -> DataFrame:
-        """Committed fact rows: only feed dates recorded as loaded."""
-        last = self.last_loaded()
+    def fact(self, day: dt.date | None = None) -> DataFrame:
+        """Fact rows of the feed dates up to ``day``, by default all that are recorded as loaded."""
+        last = day or self.last_loaded()
         f = self._read(self.path("fact"), FACT_SCHEMA)
         if last is None:
             return self.spark.createDataFrame([], FACT_SCHEMA)
@@ -172,14 +179,31 @@ class Warehouse:
     def history(self, day: dt.date | None = None) -> DataFrame:
         return self._version("terminal_history", terminals.terminal_history_schema(), day or self.last_loaded())
 
+    def store_fact(self, lines: DataFrame) -> None:
+        """Write staged transaction lines to the fact, and those without an id to quarantine."""
+        for rows, table, dates in ((facts.typed_fact(lines), "fact", ["txn_day", "feed_date"]), (facts.quarantine(lines), "quarantine", ["feed_date"])):
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*dates).parquet(self.path(table))
+
+    def store_blacklist(self, rows: DataFrame, day: dt.date) -> None:
+        """Write the blacklist as it stands after loading feed date ``day``."""
+        rows.write.mode("overwrite").parquet(self.path("blacklist", f"feed_date={day.isoformat()}"))
+
+    def store_history(self, rows: DataFrame, day: dt.date) -> None:
+        """Write the terminal history as it stands after loading feed date ``day``."""
+        rows.write.mode("overwrite").parquet(self.path("terminal_history", f"feed_date={day.isoformat()}"))
+
     def master(self, name: str) -> DataFrame:
-        """A master table as its completed load wrote it."""
-        return self.spark.read.parquet(self.path("master", name, self._master_runs()[name]))
+        """A master table as its latest completed run wrote it."""
+        return self._master(name, self.loaded_masters()[name]["run"])
 
-    def _master_runs(self) -> dict[str, str]:
-        """The completed load of each master table; the first one counts."""
+    def _master(self, name: str, run: str) -> DataFrame:
+        return self.spark.read.parquet(self.path("master", name, run))
+
+    def loaded_masters(self) -> dict[str, Row]:
+        """The latest completed run of each master table."""
         runs = self._read(self.path("master_runs"), MASTER_RUNS_SCHEMA)
-        return {r["name"]: r["run"] for r in runs.groupBy("name").agg(F.min("run").alias("run")).collect()}
+        latest = runs.groupBy("name").agg(F.max(F.struct("run", "last_change")).alias("latest"))
+        return {r["name"]: r["latest"] for r in latest.collect()}
 
     def _runs(self, table: str) -> DataFrame:
         """The latest recorded run per report date of ``table`` (one row per date)."""
@@ -196,11 +220,10 @@ class Warehouse:
     def store_report(self, rows: DataFrame, days: Iterable[dt.date]) -> None:
         """Store report rows of ``days`` as a new run, then record the run: earlier runs stay but are superseded."""
         run = new_run_id()
-        rows.select(*rules.REPORT_COLUMNS).withColumn("run", F.lit(run)).write.mode("append").partitionBy(
-            "report_dt", "run"
-        ).parquet(self.path("report"))
+        rows.select(*rules.REPORT_COLUMNS).write.partitionBy("report_dt").parquet(self.path("report", f"run={run}"))
         marks = self.spark.createDataFrame([(d, run) for d in days], RUNS_SCHEMA)
-        marks.write.mode("append").parquet(self.path("report_runs"))
+        with self._recording:
+            marks.write.mode("append").parquet(self.path("report_runs"))
 
     # Master data ----------------------------------------------------------------------------
 
@@ -210,15 +233,33 @@ class Warehouse:
         A table counts as loaded when its write is recorded, so one that was
         interrupted is written again.
         """
-        done = self._master_runs()
+        done = self.loaded_masters()
         for name, df in (("card_holders", inputs.holders()), ("bank_accounts", inputs.accounts()), ("bank_cards", inputs.cards())):
             if name not in done:
-                run = new_run_id()
-                df.write.parquet(self.path("master", name, run))
-                self.spark.createDataFrame([(name, run)], MASTER_RUNS_SCHEMA).write.mode("append").parquet(self.path("master_runs"))
+                self._store_master(name, df, None)
+
+    def _store_master(self, name: str, rows: DataFrame, last_change: int | None) -> None:
+        run = new_run_id()
+        rows.write.parquet(self.path("master", name, run))
+        self.spark.createDataFrame([(name, run, last_change)], MASTER_RUNS_SCHEMA).write.mode("append").parquet(self.path("master_runs"))
+
+    def change_master(self, name: str, changes: DataFrame) -> None:
+        """Bring a stored master table up to date with its change log.
+
+        The number of the last applied change is recorded with the table, so each
+        change is applied once, also after a stop.
+        """
+        latest = self.loaded_masters()[name]
+        new = changes if latest["last_change"] is None else changes.where(F.col("change_no") > latest["last_change"])
+        last = new.agg(F.max("change_no")).first()[0]
+        if last is not None:
+            key, columns = MASTERS[name]
+            tracked = [c for c in columns if c not in (key, *AUDIT_COLUMNS)]
+            self._store_master(name, apply_changes(self._master(name, latest["run"]), new, key, tracked).select(*columns), last)
 
     def card_owners(self) -> DataFrame:
-        return owners.card_owners(self.master("bank_cards"), self.master("bank_accounts"), self.master("card_holders"))
+        runs = self.loaded_masters()
+        return owners.card_owners(*[self._master(name, runs[name]["run"]) for name in ("bank_cards", "bank_accounts", "card_holders")])
 
     # Daily load -----------------------------------------------------------------------------
 
@@ -244,21 +285,18 @@ class Warehouse:
         )
         refuse_if_any(txn_problems.unionByName(snap_problems), f"feed date {day} refused")
 
-        dated = f"feed_date={day.isoformat()}"
         incoming = bl.blacklist_from_lines(black)
         blacklist = upsert(self.blacklist(last), incoming, "passport_num", keep_earliest=["first_feed_date"])
         merged = scd2_merge(
             self.history(last), snap.select(terminals.KEY, *terminals.TRACKED),
             terminals.KEY, terminals.TRACKED, dt.datetime.combine(day, dt.time()), null_safe,
         )
-        fact = facts.typed_fact(txn).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        # The four tables don't depend on each other, so their jobs run side by side.
-        with ThreadPoolExecutor(4) as pool:
+        # The tables don't depend on each other, so their jobs run side by side.
+        with ThreadPoolExecutor(3) as pool:
             writes = [
-                pool.submit(fact.partitionBy("txn_day", "feed_date").parquet, self.path("fact")),
-                pool.submit(facts.quarantine(txn).write.mode("overwrite").parquet, self.path("quarantine", dated)),
-                pool.submit(blacklist.write.mode("overwrite").parquet, self.path("blacklist", dated)),
-                pool.submit(merged.write.mode("overwrite").parquet, self.path("terminal_history", dated)),
+                pool.submit(self.store_fact, txn),
+                pool.submit(self.store_blacklist, blacklist, day),
+                pool.submit(self.store_history, merged, day),
             ]
             for write in writes:
                 write.result()
@@ -316,15 +354,9 @@ class Warehouse:
     def _bulk_write(self, feeds: Feeds, days: list[dt.date]) -> None:
         lo, hi = F.lit(days[0]), F.lit(days[-1])
         lines = facts.staged_lines(feeds.txn_feed).where(F.col("feed_date").between(lo, hi))
-        facts.typed_fact(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "txn_day", "feed_date"
-        ).parquet(self.path("fact"))
-        facts.quarantine(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "feed_date"
-        ).parquet(self.path("quarantine"))
-        last = days[-1].isoformat()
+        self.store_fact(lines)
         black = bl.blacklist_lines(feeds.blacklist_feed).where(F.col("feed_date").between(lo, hi))
-        bl.blacklist_from_lines(black).write.mode("overwrite").parquet(self.path("blacklist", f"feed_date={last}"))
+        self.store_blacklist(bl.blacklist_from_lines(black), days[-1])
         snaps = terminals.snapshot_lines(feeds.terminal_feed).where(F.col("feed_date").between(lo, hi))
         history = scd2_history(
             snaps.select("feed_date", terminals.KEY, *terminals.TRACKED),
@@ -332,7 +364,7 @@ class Warehouse:
             terminals.KEY,
             terminals.TRACKED,
         )
-        history.write.mode("overwrite").parquet(self.path("terminal_history", f"feed_date={last}"))
+        self.store_history(history, days[-1])
         self.mark_loaded([f for d in days for f in feeds.files_of(d).values()])
 
     def load_all(self, feeds: Feeds, until: dt.date | None = None) -> list[dt.date]:
@@ -350,9 +382,11 @@ class Warehouse:
 
     # Report ---------------------------------------------------------------------------------
 
-    def rule_inputs(self, first_day: dt.date, last_day: dt.date) -> rules.RuleInputs:
-        listed = owners.owners_with_listing(self.card_owners(), self.blacklist())
-        return rules.RuleInputs(self.fact(), listed, self.history(), first_day, last_day)
+    def rule_inputs(self, first_day: dt.date, last_day: dt.date, loaded: dt.date | None = None) -> rules.RuleInputs:
+        """What the rules read for a range of report days, as it stands after loading ``loaded`` (default: the last date)."""
+        loaded = loaded or self.last_loaded()
+        listed = owners.owners_with_listing(self.card_owners(), self.blacklist(loaded))
+        return rules.RuleInputs(self.fact(loaded), listed, self.history(loaded), first_day, last_day)
 
     def report_again(self, days: list[dt.date]) -> None:
         """Compute the reports of several dates at once from the committed state; they supersede the earlier ones."""
@@ -382,23 +416,35 @@ class Warehouse:
             multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
         )
 
-    def run_day(self, feeds: Feeds, day: dt.date) -> None:
-        """The production step for one date: load it, report it, export the report; each unless it is recorded as done."""
-        self.load_day(feeds, day)
-        if day not in self._done("report_runs"):
-            self.report_day(day)
-        if day not in self._done("export_runs"):
-            self.export(day)
+    def report_on_time(self, day: dt.date, loaded: dt.date) -> None:
+        """Store ``day``'s report as it is right after its own load, also if dates up to ``loaded`` are there by now."""
+        self.store_report(rules.fraud_report(self.rule_inputs(day, day, loaded).on_time()), [day])
 
     def _done(self, table: str) -> set[dt.date]:
         return {r["report_dt"] for r in self._runs(table).collect()}
 
     def run(self, feeds: Feeds, days: Iterable[dt.date] | None = None) -> None:
-        """Load, report and export each date in order; what a stopped run left undone is made up for."""
-        done = set(self.loaded_days()) & self._done("report_runs") & self._done("export_runs")
-        for day in days if days is not None else feeds.feed_dates():
-            if day not in done:
-                self.run_day(feeds, day)
+        """Load, report and export each date in order; what a stopped run left undone is made up for.
+
+        Reports are computed while later dates load, which changes nothing in them.
+        An export waits for the report of its date and for all exports before it.
+        """
+        reported, exported = self._done("report_runs"), self._done("export_runs")
+
+        def export(day: dt.date, *needed: Future) -> None:
+            for step in needed:
+                step.result()
+            self.export(day)
+
+        steps: list[Future] = []
+        with ThreadPoolExecutor(1) as exports, ThreadPoolExecutor(REPORTS_AT_ONCE) as reports:
+            for day in days if days is not None else feeds.feed_dates():
+                self.load_day(feeds, day)
+                report = [] if day in reported else [reports.submit(self.report_on_time, day, self.last_loaded())]
+                if day not in exported:
+                    steps.append(exports.submit(export, day, *report, *steps[-1:]))
+            for step in steps:
+                step.result()
 
 
 def report_as_text(report: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ TXN_FEED = "txn_feed"
 TERMINAL_FEED = "terminal_feed"
 BLACKLIST_FEED = "blacklist_feed"
 FEED_FILES = "feed_files"
+# The change log of each master table.
+CHANGES = {HOLDERS: "holder_changes", ACCOUNTS: "account_changes", CARDS: "card_changes"}
 
 # Column lists picked by name; extra columns in a source are ignored.
 HOLDER_COLUMNS = [
@@ -25,6 +27,9 @@ HOLDER_COLUMNS = [
 ]
 ACCOUNT_COLUMNS = ["account", "valid_to", "client", "create_dt", "update_dt"]
 CARD_COLUMNS = ["card_num", "account", "create_dt", "update_dt"]
+# The key and the columns of each master table, and those that only say when a row was written.
+MASTERS = {HOLDERS: ("client_id", HOLDER_COLUMNS), ACCOUNTS: ("account", ACCOUNT_COLUMNS), CARDS: ("card_num", CARD_COLUMNS)}
+AUDIT_COLUMNS = ("create_dt", "update_dt")
 TXN_COLUMNS = [
     "transaction_id", "transaction_date", "amount", "card_num",
     "oper_type", "oper_result", "terminal",
@@ -70,6 +75,10 @@ class Inputs:
     def cards(self) -> DataFrame:
         return self._read(CARDS).select(*CARD_COLUMNS)
 
+    def changes(self, master: str) -> DataFrame:
+        """The change log of a master table: whole rows with change_no and change_day."""
+        return self._read(CHANGES[master])
+
     def txn_feed(self) -> DataFrame:
         return self._read(TXN_FEED)
 

@@ -1,5 +1,6 @@
 """Bucketed operators against plain, unbucketed forms on random inputs."""
 
+import datetime as dt
 import random
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.band import band_anchors, band_pairs
+from cardwatch.operators.scd1 import apply_changes
 from cardwatch.operators.sequence import time_bucket, with_previous
 
 
@@ -56,3 +58,23 @@ def test_band_pairs_match_brute_force(spark, seed, band):
         and (a[1], a[2]) < (b[1], b[2]) and b[1] - a[1] <= band
     )
     assert got == want
+
+
+def test_changes_apply_in_order_and_keep_audit_dates(spark):
+    """Made-up accounts: unchanged, changed and changed back, emptied, repeated, and new with a later change."""
+    day = dt.date(2025, 4, 1)
+
+    def on(n):
+        return day + dt.timedelta(days=n)
+
+    stored = spark.createDataFrame(
+        [("a", "x", day, None), ("b", "x", day, None), ("c", "x", day, on(1)), ("d", None, day, None), ("e", "x", day, None)],
+        "k string, v string, create_dt date, update_dt date")
+    log = [(1, on(2), "b", "y"), (20_000, on(3), "b", "x"), (3, on(2), "c", "x"), (4, on(4), "d", None), (5, on(5), "n", "x"),
+           (6, on(6), "n", "x "), (7, on(7), "n", "x "), (8, on(8), "e", None), (9, on(9), "m", None)]
+    changes = spark.createDataFrame(log, "change_no long, change_day date, k string, v string")
+    got = {r[0]: tuple(r[1:]) for r in apply_changes(stored, changes, "k", ["v"]).collect()}
+    assert got == {
+        "a": ("x", day, None), "b": ("x", day, on(3)), "c": ("x", day, on(1)), "d": (None, day, None), "e": (None, day, on(8)),
+        "n": ("x ", on(5), on(6)), "m": (None, on(9), None),
+    }

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from cardwatch.plans import jobs
+from cardwatch.plans import jobs, rules
 from cardwatch.plans.warehouse import Feeds, Warehouse
 from cardwatch.sources.tables import Inputs
 
@@ -12,7 +12,7 @@ def plan(df):
 
 
 def test_report_plan_has_no_cartesian_or_single_partition_work(spark, sf001):
-    text = plan(jobs.report_backfill(spark, sf001))
+    text = plan(rules.fraud_report(jobs.Context(spark, sf001).rule_inputs()))
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
     assert "SinglePartition" not in text
@@ -42,3 +42,16 @@ def test_projection_reaches_the_scan(spark, sf001):
     for line in scans:
         read = line.split("ReadSchema:")[1]
         assert "date_of_birth" not in read and "create_dt" not in read
+
+
+def test_chain_rules_read_the_transactions_once(spark, sf001):
+    df = jobs.rule_probing_per_card(spark, sf001)
+    df.collect()
+    scans = [line for line in plan(df).split("Initial Plan")[0].splitlines() if "FileScan parquet" in line and "transaction_date#" in line]
+    assert len(scans) == 1
+
+
+def test_owner_rules_pick_the_owners_before_the_join(spark, sf001):
+    text = plan(jobs.rule_bad_account(spark, sf001))
+    accounts = [line for line in text.splitlines() if "FileScan parquet" in line and "valid_to" in line.split("ReadSchema:")[-1]]
+    assert accounts and all("LessThanOrEqual(valid_to" in line for line in accounts)

@@ -36,6 +36,7 @@ ALL = {
     "rule_probing_global": sql.PROBING_DAY_WIDE_ROWS,
     "rule_probing_per_card": sql.PROBING_PER_CARD_ROWS,
     "rule_probing_per_card_min3": sql.PROBING_PER_CARD_SHORT_ROWS,
+    "master_changes_load": sql.MASTERS_AFTER_CHANGES,
     "report_daily": sql.FRAUD_REPORT_LAST_DAY,
     "report_backfill": sql.FRAUD_REPORT_ALL_DAYS,
     "report_as_run_daily": sql.FRAUD_REPORT_AS_RUN_DAILY,
@@ -50,7 +51,7 @@ ALL = {
 LARGER = [
     "terminal_scd2_history", "terminal_snapshot_diff", "client_next_city", "rule_cities_anchor",
     "rule_cities_pair", "rule_cities_consecutive", "rule_probing_global", "rule_probing_per_card",
-    "report_backfill", "report_rerun_delta",
+    "report_backfill", "report_rerun_delta", "master_changes_load",
 ]
 
 

@@ -40,7 +40,7 @@ def in_halves(spark, feed, make, read):
 def test_fact_stream_restarted_equals_batch_fact(spark, sf001):
     feed = Inputs(spark, sf001).txn_feed()
     got = in_halves(spark, feed, lambda r: FactStream(spark, r), lambda s: s.fact())
-    assert rows_of_spark(got) == rows_of_spark(facts.build_fact(feed))
+    assert rows_of_spark(got) == rows_of_spark(facts.typed_fact(facts.checked_lines(feed)))
 
 
 def test_blacklist_stream_restarted_equals_batch_blacklist(spark, sf001):

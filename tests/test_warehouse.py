@@ -109,7 +109,7 @@ def test_export_round_trip_keeps_blanks_commas_and_quotes(spark):
     assert '"",BAD_PASSPORT' in text
 
 
-@pytest.mark.parametrize("step", ["report_day", "export"])
+@pytest.mark.parametrize("step", ["report_on_time", "export"])
 def test_a_stop_after_the_load_or_the_report_is_made_up_for(spark, sf001, monkeypatch, step):
     inputs = Inputs(spark, sf001)
     feeds = Feeds.of(inputs)
@@ -118,7 +118,7 @@ def test_a_stop_after_the_load_or_the_report_is_made_up_for(spark, sf001, monkey
     wh.load_master(inputs)
     real = getattr(Warehouse, step)
 
-    def stop(self, day):
+    def stop(self, *day):
         raise RuntimeError("stopped")
 
     monkeypatch.setattr(Warehouse, step, stop)
@@ -151,3 +151,20 @@ def test_an_interrupted_master_load_is_repaired(spark, sf001, monkeypatch):
     spark.range(3).write.parquet(wh.path("master", "card_holders", "broken"))
     wh.load_master(Inputs(spark, sf001))
     assert wh.master("card_holders").count() == Inputs(spark, sf001).holders().count()
+
+
+def test_each_master_change_is_applied_once(spark, sf001):
+    inputs = Inputs(spark, sf001)
+    log = inputs.changes("bank_cards")
+    half = log.agg({"change_no": "avg"}).first()[0]
+    wh, parts = fresh(spark), fresh(spark)
+    for w in (wh, parts):
+        w.load_master(inputs)
+    wh.change_master("bank_cards", log)
+    parts.change_master("bank_cards", log.where(log.change_no <= half))
+    parts.change_master("bank_cards", log)
+    runs = parts.loaded_masters()
+    parts.change_master("bank_cards", log)
+    assert parts.loaded_masters() == runs
+    assert rows_of_spark(parts.master("bank_cards")) == rows_of_spark(wh.master("bank_cards"))
+    assert rows_of_spark(wh.master("bank_cards")) != rows_of_spark(inputs.cards())
