@@ -180,9 +180,12 @@ class Warehouse:
         return self._version("terminal_history", terminals.terminal_history_schema(), day or self.last_loaded())
 
     def store_fact(self, lines: DataFrame) -> None:
-        """Write staged transaction lines to the fact, and those without an id to quarantine."""
+        """Write staged transaction lines to the fact, and those without an id to quarantine.
+
+        Lines are brought together by folder first, so that a folder gets few files.
+        """
         for rows, table, dates in ((facts.typed_fact(lines), "fact", ["txn_day", "feed_date"]), (facts.quarantine(lines), "quarantine", ["feed_date"])):
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*dates).parquet(self.path(table))
+            rows.hint("rebalance", *dates).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*dates).parquet(self.path(table))
 
     def store_blacklist(self, rows: DataFrame, day: dt.date) -> None:
         """Write the blacklist as it stands after loading feed date ``day``."""
@@ -220,7 +223,7 @@ class Warehouse:
     def store_report(self, rows: DataFrame, days: Iterable[dt.date]) -> None:
         """Store report rows of ``days`` as a new run, then record the run: earlier runs stay but are superseded."""
         run = new_run_id()
-        rows.select(*rules.REPORT_COLUMNS).write.partitionBy("report_dt").parquet(self.path("report", f"run={run}"))
+        rows.select(*rules.REPORT_COLUMNS).hint("rebalance", "report_dt").write.partitionBy("report_dt").parquet(self.path("report", f"run={run}"))
         marks = self.spark.createDataFrame([(d, run) for d in days], RUNS_SCHEMA)
         with self._recording:
             marks.write.mode("append").parquet(self.path("report_runs"))
@@ -291,18 +294,20 @@ class Warehouse:
             self.history(last), snap.select(terminals.KEY, *terminals.TRACKED),
             terminals.KEY, terminals.TRACKED, dt.datetime.combine(day, dt.time()), null_safe,
         )
-        # The tables don't depend on each other, so their jobs run side by side.
+        self._store(txn, blacklist, merged, day)
+        self.mark_loaded(feeds.files_of(day).values())
+
+    def _store(self, lines: DataFrame, blacklist: DataFrame, history: DataFrame, day: dt.date) -> None:
+        """Write the tables of a load up to ``day``; they don't depend on each other, so their jobs run side by side."""
         with ThreadPoolExecutor(3) as pool:
             writes = [
-                pool.submit(self.store_fact, txn),
+                pool.submit(self.store_fact, lines),
                 pool.submit(self.store_blacklist, blacklist, day),
-                pool.submit(self.store_history, merged, day),
+                pool.submit(self.store_history, history, day),
             ]
             for write in writes:
                 write.result()
 
-        self.mark_loaded(feeds.files_of(day).values())
-
     def mark_loaded(self, files: Iterable[tuple]) -> None:
         """Record files as consumed: the commit point of their feed dates."""
         rows = [(f[0], f[1], f[2], f[3]) for f in files]
@@ -354,9 +359,7 @@ class Warehouse:
     def _bulk_write(self, feeds: Feeds, days: list[dt.date]) -> None:
         lo, hi = F.lit(days[0]), F.lit(days[-1])
         lines = facts.staged_lines(feeds.txn_feed).where(F.col("feed_date").between(lo, hi))
-        self.store_fact(lines)
         black = bl.blacklist_lines(feeds.blacklist_feed).where(F.col("feed_date").between(lo, hi))
-        self.store_blacklist(bl.blacklist_from_lines(black), days[-1])
         snaps = terminals.snapshot_lines(feeds.terminal_feed).where(F.col("feed_date").between(lo, hi))
         history = scd2_history(
             snaps.select("feed_date", terminals.KEY, *terminals.TRACKED),
@@ -364,7 +367,7 @@ class Warehouse:
             terminals.KEY,
             terminals.TRACKED,
         )
-        self.store_history(history, days[-1])
+        self._store(lines, bl.blacklist_from_lines(black), history, days[-1])
         self.mark_loaded([f for d in days for f in feeds.files_of(d).values()])
 
     def load_all(self, feeds: Feeds, until: dt.date | None = None) -> list[dt.date]:
