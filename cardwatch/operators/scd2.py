@@ -1,7 +1,7 @@
 """Type-2 history of a dimension fed by full daily snapshots.
 
 A version is ``(key, tracked..., deleted_flg, effective_from, effective_to)``;
-the open version ends at :data:`OPEN_END`.  Loading a snapshot at ``load_ts``:
+the open version ends at :func:`open_end`.  Loading a snapshot at ``load_ts``:
 
 * a key without an open version opens one (``deleted_flg`` 0, from ``load_ts``);
 * an open version whose key is absent closes at ``load_ts - 1s`` with ``deleted_flg`` 1;
@@ -30,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions import OPEN_END, midnight, open_end
+from cardwatch.functions import midnight, open_end
 
 VERSION_COLUMNS = ["deleted_flg", "effective_from", "effective_to"]
 
@@ -277,20 +277,3 @@ def history_problems(history: DataFrame, key: str) -> DataFrame:
         .select(key, F.lit("overlap").alias("problem"), "n")
     )
     return per_key.where(F.col("n").isNotNull()).unionByName(overlaps)
-
-
-def history_schema_columns(key: str, tracked: Sequence[str]) -> list[str]:
-    return [key, *tracked, *VERSION_COLUMNS]
-
-
-__all__ = [
-    "OPEN_END",
-    "as_of",
-    "history_problems",
-    "is_open",
-    "scd2_history",
-    "scd2_merge",
-    "snapshot_calendar",
-    "snapshot_problems",
-    "valid_at_loads",
-]

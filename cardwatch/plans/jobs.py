@@ -60,10 +60,11 @@ class Context:
     def history(self) -> DataFrame:
         return self.snapshots.history(null_safe=False)
 
-    def rule_inputs(self, first_day: dt.date | None = None, last_day: dt.date | None = None) -> rules.RuleInputs:
+    def rule_inputs(self, first_day: dt.date | None = None, last_day: dt.date | None = None, cities: bool = True) -> rules.RuleInputs:
+        """What the rules read; without ``cities`` the terminal history is left out."""
         lo, hi = self.feed_days
         listed = owners.owners_with_listing(self.owners, self.blacklist)
-        return rules.RuleInputs(self.fact, listed, self.history, first_day or lo, last_day or hi)
+        return rules.RuleInputs(self.fact, listed, self.history if cities else None, first_day or lo, last_day or hi)
 
 
 # Feeds and checks ---------------------------------------------------------------------------
@@ -207,12 +208,12 @@ def client_next_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_bad_passport(spark: SparkSession, folder: str) -> DataFrame:
     """Operations with an expired or blacklisted passport, every report day."""
-    return rules.bad_passport(Context(spark, folder).rule_inputs())
+    return rules.bad_passport(Context(spark, folder).rule_inputs(cities=False))
 
 
 def rule_bad_account(spark: SparkSession, folder: str) -> DataFrame:
     """Operations on an expired account contract, every report day."""
-    return rules.bad_account(Context(spark, folder).rule_inputs())
+    return rules.bad_account(Context(spark, folder).rule_inputs(cities=False))
 
 
 def rule_cities_anchor(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,17 +238,17 @@ def rule_cities_current_terminals(spark: SparkSession, folder: str) -> DataFrame
 
 def rule_probing_global(spark: SparkSession, folder: str) -> DataFrame:
     """Amount probing over the whole day's operations across cards, chains of three."""
-    return rules.probing(Context(spark, folder).rule_inputs(), (), 3)
+    return rules.probing(Context(spark, folder).rule_inputs(cities=False), (), 3)
 
 
 def rule_probing_per_card(spark: SparkSession, folder: str) -> DataFrame:
     """Amount probing on one card, chains of four."""
-    return rules.probing(Context(spark, folder).rule_inputs(), ("card_num",), 4)
+    return rules.probing(Context(spark, folder).rule_inputs(cities=False), ("card_num",), 4)
 
 
 def rule_probing_per_card_min3(spark: SparkSession, folder: str) -> DataFrame:
     """Amount probing on one card, chains of three."""
-    return rules.probing(Context(spark, folder).rule_inputs(), ("card_num",), 3)
+    return rules.probing(Context(spark, folder).rule_inputs(cities=False), ("card_num",), 3)
 
 
 def report_backfill(spark: SparkSession, folder: str) -> DataFrame:

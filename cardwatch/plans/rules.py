@@ -61,9 +61,9 @@ def report_rows(df: DataFrame, event_dt: Column | str, label: str) -> DataFrame:
 
 
 class RuleInputs:
-    """What the rules read: the fact, the owners (with blacklist listing), terminal history and report days."""
+    """What the rules read: the fact, the owners (with blacklist listing), terminal history (for the city rules only) and report days."""
 
-    def __init__(self, fact: DataFrame, owners: DataFrame, history: DataFrame, first_day: dt.date, last_day: dt.date):
+    def __init__(self, fact: DataFrame, owners: DataFrame, history: DataFrame | None, first_day: dt.date, last_day: dt.date):
         self.fact = fact
         self.owners = owners
         self.history = history

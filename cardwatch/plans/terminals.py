@@ -13,12 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.functions import midnight
 from cardwatch.operators.guards import refuse_if_any
 from cardwatch.operators.scd2 import (
     VERSION_COLUMNS,
     as_of,
-    is_open,
     scd2_history,
     scd2_merge,
     snapshot_calendar,
@@ -163,11 +161,3 @@ def snapshot_reconcile(spark: SparkSession, terminal_feed: DataFrame) -> DataFra
         .when(~same, F.lit("differs"))
     )
     return j.select("feed_date", KEY, problem.alias("problem")).where(F.col("problem").isNotNull())
-
-
-def open_versions(history: DataFrame) -> DataFrame:
-    return history.where(is_open())
-
-
-def load_instant(day: dt.date):
-    return midnight(F.lit(day))
