@@ -35,6 +35,7 @@ import uuid
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,8 @@ MASTER_RUNS_SCHEMA = "name string, run string, last_change long"
 # Reports computed side by side while later dates load.
 REPORTS_AT_ONCE = 4
 
+ONE_DAY = dt.timedelta(days=1)
+
 # Files that a feed date cannot load without; one that is listed without lines is empty, not missing.
 REQUIRED = ("transactions", "terminals", "passport_blacklist")
 
@@ -271,13 +274,16 @@ class Warehouse:
 
         Refuses (nothing written, nothing consumed) on a missing file, a repeated
         or already stored transaction id, a bad amount, or a NULL or repeated
-        terminal id.  Dates must load in order.
+        terminal id.  Dates must load in order and without a gap, as files of a
+        date may arrive after those of the next; a date before the first loaded
+        one is refused.  A loaded date is left alone.
         """
-        last = self.last_loaded()
-        if last is not None and day <= last:
+        if day in self.loaded_days():
             return
-        if last is not None and [d for d in feeds.feed_dates() if last < d < day]:
-            raise LoadRefused(f"feed date {day}: earlier dates are not loaded yet")
+        last = self.last_loaded()
+        if last is not None and day != last + ONE_DAY:
+            why = "later dates are already loaded" if day < last else "earlier dates are not loaded yet"
+            raise LoadRefused(f"feed date {day}: {why}")
         txn, snap, black = feeds.day(day)
         stored_ids = self.fact().select("transaction_id")
         txn_problems = facts.load_problems(txn, stored_ids).select(
@@ -340,6 +346,7 @@ class Warehouse:
     def _first_refused(self, feeds: Feeds, dates: list[dt.date]) -> dt.date | None:
         """The first of ``dates`` that a day-by-day load would refuse, found in one job."""
         missing = [d for d in dates if any(e not in feeds.files_of(d) for e in REQUIRED)]
+        missing += [d for before, d in pairwise(dates) if d != before + ONE_DAY]
         lo, hi = F.lit(dates[0]), F.lit(dates[-1])
         lines = facts.staged_lines(feeds.txn_feed).where(F.col("feed_date").between(lo, hi))
         keyed = lines.where(F.col("transaction_id").isNotNull())

@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 from compare import rows_of_spark
 
 from cardwatch.plans import blacklist as bl
-from cardwatch.plans import facts, terminals
+from cardwatch.plans import facts, jobs, terminals
+from cardwatch.plans.warehouse import Feeds
 from cardwatch.sources.tables import Inputs
 from cardwatch.streaming.feeds import BlacklistStream, FactStream, TerminalStream
+from cardwatch.streaming.report import ReportStream
 
 
 def land(feed, out, deliveries):
@@ -54,3 +56,21 @@ def test_terminal_stream_restarted_equals_bulk_history(spark, sf001):
     got = in_halves(spark, feed, lambda r: TerminalStream(spark, r), lambda s: s.history())
     want = terminals.terminal_history(spark, feed)
     assert rows_of_spark(got.select(*terminals.HISTORY_COLUMNS)) == rows_of_spark(want.select(*terminals.HISTORY_COLUMNS))
+
+
+def test_report_stream_waits_for_a_date_that_arrives_after_the_next(spark, sf001):
+    inputs = Inputs(spark, sf001)
+    whole = Feeds.of(inputs)
+    days = whole.feed_dates()[:3]
+    feeds = {"txn": inputs.txn_feed(), "terminals": inputs.terminal_feed(), "blacklist": inputs.blacklist_feed(), "files": inputs.feed_files()}
+    root = tempfile.mkdtemp(prefix="cardwatch-stream-", dir="/tmp")
+    landings = {e: tempfile.mkdtemp(prefix="cardwatch-landing-", dir="/tmp") for e in feeds}
+    for arrived, loaded in (([days[0], days[2]], days[:1]), ([days[1]], days)):
+        names = [f[1] for d in arrived for f in whole.files_of(d).values()]
+        for e, feed in feeds.items():
+            feed.where(feed.source_file.isin(names)).coalesce(1).write.mode("append").parquet(landings[e])
+        stream = ReportStream(spark, root, inputs)
+        stream.run(landings, {e: f.schema for e, f in feeds.items()})
+        assert stream.warehouse.loaded_days() == loaded
+    want = jobs.report_as_run_daily(spark, sf001).where(f"report_dt <= '{days[2]}'")
+    assert rows_of_spark(stream.warehouse.report()) == rows_of_spark(want)

@@ -146,6 +146,31 @@ def test_a_date_waits_for_its_blacklist_file(spark, sf001):
     assert wh.blacklist().count() > 0
 
 
+def test_a_date_whose_files_arrive_after_the_next_ones_is_not_skipped(spark, sf001):
+    inputs = Inputs(spark, sf001)
+    whole = Feeds.of(inputs)
+    days = whole.feed_dates()[:3]
+    late = [f[1] for f in whole.files_of(days[1]).values()]
+    files = inputs.feed_files()
+    early = Feeds(inputs.txn_feed(), inputs.terminal_feed(), inputs.blacklist_feed(), files.where(~files.source_file.isin(late)))
+    for load in (Warehouse.load_all, Warehouse.backfill):
+        wh = fresh(spark)
+        with pytest.raises(LoadRefused):
+            load(wh, early, days[2])
+        assert wh.loaded_days() == days[:1]
+        load(wh, whole, days[2])
+        assert wh.loaded_days() == days
+
+
+def test_a_date_before_the_first_loaded_one_is_refused(spark, sf001):
+    feeds = Feeds.of(Inputs(spark, sf001))
+    days = feeds.feed_dates()
+    wh = fresh(spark)
+    wh.load_day(feeds, days[1])
+    with pytest.raises(LoadRefused):
+        wh.load_day(feeds, days[0])
+
+
 def test_an_interrupted_master_load_is_repaired(spark, sf001, monkeypatch):
     wh = fresh(spark)
     spark.range(3).write.parquet(wh.path("master", "card_holders", "broken"))
