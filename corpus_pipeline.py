@@ -16,8 +16,8 @@ from cardwatch.sources.tables import read_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set each document's language; those without any letter go."""
-    found = language.identify(docs).where(F.col("lang_pred") != language.UNKNOWN)
+    """Set each document's language, unknown if no document has one to learn from; those without any letter go."""
+    found = language.identify(docs).where((F.col("lang_pred") != language.UNKNOWN) | F.rlike("text", F.lit(r"\p{L}")))
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

@@ -21,3 +21,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         if name == "personal data":
             assert "a.b@" not in kept.where("doc_id = 2").first().text and "<EMAIL>" in kept.where("doc_id = 2").first().text
     assert ids <= {0, 2, 5, 6} and kept.where("size(pieces) = 0").count() == 0
+
+
+def test_documents_without_any_known_language_are_kept(spark):
+    rows = [(0, "some words here", None), (1, "12 34", None), (2, None, None), (3, "ещё слова", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_languages(spark, docs, "").collect()} == {(0, "und"), (3, "und")}
