@@ -233,12 +233,25 @@ class Warehouse:
 
     # Master data ----------------------------------------------------------------------------
 
+    def create_tables(self) -> None:
+        """Write each table that is not there yet as an empty one with its columns.
+
+        The quarantine is left to the first load, as it keeps whatever columns the lines have.
+        """
+        schemas = {
+            "fact": FACT_SCHEMA, "blacklist": BLACKLIST_SCHEMA, "terminal_history": terminals.terminal_history_schema(),
+            "loaded_files": LOADED_SCHEMA, "report": REPORT_SCHEMA, "report_runs": RUNS_SCHEMA, "export_runs": RUNS_SCHEMA,
+        }
+        for table, schema in schemas.items():
+            self.spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(self.path(table))
+
     def load_master(self, inputs: Inputs) -> None:
-        """Write the three master tables with fixed types, each once.
+        """Create the tables of the warehouse, and write the three master tables with fixed types, each once.
 
-        A table counts as loaded when its write is recorded, so one that was
+        A master table counts as loaded when its write is recorded, so one that was
         interrupted is written again.
         """
+        self.create_tables()
         done = self.loaded_masters()
         for name, df in (("card_holders", inputs.holders()), ("bank_accounts", inputs.accounts()), ("bank_cards", inputs.cards())):
             if name not in done:

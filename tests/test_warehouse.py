@@ -171,6 +171,20 @@ def test_a_date_before_the_first_loaded_one_is_refused(spark, sf001):
         wh.load_day(feeds, days[0])
 
 
+def test_the_master_load_creates_the_other_tables_once(spark, sf001):
+    inputs = Inputs(spark, sf001)
+    feeds = Feeds.of(inputs)
+    wh = fresh(spark)
+    wh.load_master(inputs)
+    columns = {t: spark.read.parquet(wh.path(t)).columns for t in ("fact", "blacklist", "terminal_history", "report", "loaded_files")}
+    assert "transaction_id" in columns["fact"] and "passport_num" in columns["blacklist"]
+    assert "terminal_id" in columns["terminal_history"] and "event_type" in columns["report"] and "source_file" in columns["loaded_files"]
+    wh.run(feeds, feeds.feed_dates()[:1])
+    stored = wh.fact().count(), wh.report().count(), wh.blacklist().count(), wh.history().count()
+    wh.load_master(inputs)
+    assert stored[0] and stored == (wh.fact().count(), wh.report().count(), wh.blacklist().count(), wh.history().count())
+
+
 def test_an_interrupted_master_load_is_repaired(spark, sf001, monkeypatch):
     wh = fresh(spark)
     spark.range(3).write.parquet(wh.path("master", "card_holders", "broken"))
