@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import bit_sliced, language, mixing, personal_data, pieces, sentencepiece, simhash, token_counts, warc
+from cardwatch.llm import bit_sliced, forest, language, mixing, personal_data, pieces, repeats, sentencepiece, simhash, token_counts, warc
 from cardwatch.session import scratch_path
 from cardwatch.sources.tables import read_table
 
@@ -74,3 +74,20 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of pieces that each document would take."""
     return token_counts.count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary()).select("doc_id", "n_tokens")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id of its group of documents that share most word sequences."""
+    return forest.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def repeats_in(docs: DataFrame) -> DataFrame:
+    """The number of repeating stretches of every (doc_id, text), the longest one, and hashes of all and of the collapsed text."""
+    found = repeats.find(docs.select("doc_id", "text"))
+    rated = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", F.array_max(rated))
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), length.alias("length"),
+                        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+                        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
