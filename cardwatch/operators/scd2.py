@@ -114,6 +114,25 @@ def scd2_merge(
     return closed.select(*cols, *VERSION_COLUMNS).unionByName(merged)
 
 
+def scd2_changes(opened: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[str], load_ts: dt.datetime, null_safe: bool = False) -> DataFrame:
+    """Only the versions that loading ``snapshot`` at ``load_ts`` closes or opens, given the open ones."""
+    ts = F.lit(load_ts).cast("timestamp_ntz")
+    merged = scd2_merge(opened, snapshot, key, tracked, load_ts, null_safe)
+    return merged.where((F.col("effective_from") == ts) | (F.col("effective_to") == ts - one_second()))
+
+
+def changes_of_history(history: DataFrame) -> DataFrame:
+    """The versions of a history as its loads wrote them, with the ``feed_date`` of the load.
+
+    Loads happen at midnight.  A version that is closed by now was written twice: open, by
+    the load that opened it, and again by the load that closed it.
+    """
+    columns = [c for c in history.columns if c not in VERSION_COLUMNS]
+    opened = F.struct(*columns, F.lit(0).alias("deleted_flg"), "effective_from", open_end().alias("effective_to"), F.to_date("effective_from").alias("feed_date"))
+    closed = F.struct(*columns, "deleted_flg", "effective_from", "effective_to", F.to_date(F.col("effective_to") + one_second()).alias("feed_date"))
+    return history.select(F.inline(F.array_compact(F.array(opened, F.when(~is_open(), closed)))))
+
+
 def snapshot_calendar(spark: SparkSession, dates: Sequence[dt.date]) -> DataFrame:
     """One row per snapshot date: its position, load instant and the next snapshot's load instant.
 

@@ -22,16 +22,13 @@ BLACKLIST_COLUMNS = ["passport_num", "entry_dt", "first_feed_date"]
 
 def blacklist_lines(blacklist_feed: DataFrame) -> DataFrame:
     """First-delivered blacklist lines with a passport, renamed to warehouse names."""
-    return (
-        first_delivery_lines(blacklist_feed)
-        .where(F.col("passport").isNotNull())
-        .select(
-            F.col("passport").alias("passport_num"),
-            F.col("date").alias("entry_dt"),
-            "feed_date",
-            "row_no",
-        )
-    )
+    return entries(first_delivery_lines(blacklist_feed))
+
+
+def entries(lines: DataFrame) -> DataFrame:
+    """Lines of blacklist files that name a passport, under the warehouse's column names."""
+    named = lines.where(F.col("passport").isNotNull())
+    return named.select(F.col("passport").alias("passport_num"), F.col("date").alias("entry_dt"), "feed_date", "row_no")
 
 
 def blacklist_from_lines(lines: DataFrame) -> DataFrame:
@@ -75,3 +72,23 @@ def blacklist_by_day(blacklist_feed: DataFrame, first_day: dt.date | None = None
     until = F.least(F.col("_until"), F.lit(last_day))
     days = F.when(start <= until, F.sequence(start, until)).otherwise(F.array().cast("array<date>"))
     return changes.select(F.explode(days).alias("as_of"), "passport_num", "entry_dt", "first_feed_date")
+
+
+def changed_entries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows that an upsert of ``incoming`` would add to the stored blacklist or change in it."""
+    old = stored.select(F.col("passport_num").alias("_key"), F.col("entry_dt").alias("_entry"), F.col("first_feed_date").alias("_first"))
+    both = incoming.join(old, F.col("passport_num") == F.col("_key"), "left")
+    changed = both.where(F.col("_key").isNull() | ~F.col("entry_dt").eqNullSafe(F.col("_entry")))
+    return changed.select("passport_num", "entry_dt", F.least("_first", "first_feed_date").alias("first_feed_date"))
+
+
+def changes_by_date(lines: DataFrame) -> DataFrame:
+    """The changes that loading ``lines`` date by date into an empty blacklist makes, with their ``feed_date``.
+
+    Work is per passport, bounded by the number of files that list it.
+    """
+    listed = lines.groupBy("passport_num", "feed_date").agg(F.max_by("entry_dt", "row_no").alias("entry_dt"))
+    by_date = Window.partitionBy("passport_num").orderBy("feed_date")
+    before = F.lag(F.struct("entry_dt")).over(by_date)
+    rows = listed.select("passport_num", "entry_dt", F.first("feed_date").over(by_date).alias("first_feed_date"), "feed_date", before.alias("before"))
+    return rows.where(F.col("before").isNull() | ~F.col("entry_dt").eqNullSafe(F.col("before.entry_dt"))).drop("before")

@@ -18,9 +18,10 @@ from cardwatch.functions import feed_date_of, feed_entity_of
 from cardwatch.operators.scd2 import history_problems
 from cardwatch.plans import blacklist as bl
 from cardwatch.plans import facts, owners, rules, summaries, terminals
-from cardwatch.plans.warehouse import Feeds, Warehouse, report_delta
+from cardwatch.plans.warehouse import Warehouse, report_delta
 from cardwatch.session import scratch_path
 from cardwatch.sources.deliveries import deliveries
+from cardwatch.sources.feeds import Feeds
 from cardwatch.sources.ingest import StagingArea
 from cardwatch.sources.tables import MASTERS, Inputs
 
@@ -113,7 +114,7 @@ def blacklist_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The passport blacklist after every file: last listing wins, nothing is removed."""
     ctx = Context(spark, folder)
     wh, last = _fresh_warehouse(spark, "blacklist"), ctx.feed_days[1]
-    wh.store_blacklist(ctx.blacklist, last)
+    wh.store_blacklist(bl.blacklist_lines(ctx.inputs.blacklist_feed()))
     return wh.blacklist(last)
 
 
@@ -131,7 +132,7 @@ def terminal_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 terminal history after every snapshot, plain inequality as change test."""
     ctx = Context(spark, folder)
     wh, last = _fresh_warehouse(spark, "terminal-history"), max(ctx.snapshots.dates)
-    wh.store_history(ctx.history, last)
+    wh.store_history(ctx.history)
     return wh.history(last)
 
 
@@ -145,7 +146,7 @@ def terminal_scd2_merge(spark: SparkSession, folder: str, feed_date: dt.date | N
     ctx = Context(spark, folder)
     day = feed_date or max(ctx.snapshots.dates)
     wh = _fresh_warehouse(spark, "terminal-merge")
-    wh.store_history(terminals.merge_day(spark, ctx.inputs.terminal_feed(), day), day)
+    wh.store_history(terminals.merge_day(spark, ctx.inputs.terminal_feed(), day))
     return wh.history(day)
 
 
@@ -371,6 +372,23 @@ def entry_run(spark: SparkSession, folder: str, start: dt.date | None = None, n_
     return wh.report()
 
 
+def missed_day_load(spark: SparkSession, folder: str, feed_date: dt.date = dt.date(2025, 3, 27)) -> DataFrame:
+    """Load every date but one, report all dates, then load the missed one; returns what that changed in the report."""
+    inputs = Inputs(spark, folder)
+    feeds = Feeds.of(inputs)
+    days = days_between(feeds.feed_dates()[0], feeds.feed_dates()[-1])
+    missing = F.coalesce(feed_date_of("source_file") == F.lit(feed_date), F.lit(False))
+    wh = _fresh_warehouse(spark, "missed-day")
+    wh.load_master(inputs)
+    wh.skip(feed_date)
+    wh.backfill(Feeds(feeds.txn_feed, feeds.terminal_feed, feeds.blacklist_feed, feeds.files.where(~missing)))
+    wh.report_again(days)
+    before = wh.report().checkpoint()
+    wh.load_missed(feeds, feed_date)
+    changed = report_delta(before, wh.report())
+    return changed.withColumnsRenamed({"n_daily": "n_before", "n_backfill": "n_after"})
+
+
 def report_accumulate(spark: SparkSession, folder: str) -> DataFrame:
     """The production loop, then every date reported again after all loads: late lines now count."""
     inputs = Inputs(spark, folder)

@@ -6,9 +6,12 @@ Layout below one shared root folder:
     master_runs/                          (name, run, last_change) recorded after each master table
     fact/txn_day=D/feed_date=F/           transaction fact; a feed date's lines may span days
     quarantine/feed_date=F/               lines without a transaction id
-    blacklist/feed_date=F/                the blacklist after loading feed date F
-    terminal_history/feed_date=F/         the terminal history after loading feed date F
+    transaction_ids/                      index of the stored transaction ids
+    blacklist/E/                          what each feed date changed in the blacklist, edition E
+    terminal_history/E/                   the terminal versions that each feed date closed or opened, edition E
+    staged/R/                             lines of the feeds by feed date, when run R loads several dates
     loaded_files/                         one row per consumed feed file, written last
+    set_aside/                            feed dates that were passed over, and their files
     report/run=R/report_dt=D/             report rows of report date D written by run R
     report_runs/                          (report_dt, run) recorded after each report run
     exports/report_YYYY-MM-DD/R/          CSV export of the whole report up to that date, run R
@@ -16,14 +19,14 @@ Layout below one shared root folder:
 
 Plain Parquet has no multi-table commit, so a feed date counts as loaded only
 once its files appear in ``loaded_files``; that record is written after the
-fact, blacklist and history.  Readers see only committed feed dates.  A retry
-of a date rewrites exactly that date's fact partitions (dynamic partition
-overwrite keyed by ``feed_date``) and its own blacklist and history versions,
-so a stop at any point resumes without loss or repeats.  Blacklist and history
-versions are new folders per date, because Spark must not overwrite a path it
-is reading.  Reports and exports are never rewritten: each run writes a new
-folder and records itself afterwards, and readers take the latest recorded run
-of each date, so re-reporting a date supersedes its rows without deleting any.
+other tables.  Readers see only committed feed dates.  A retry of a date rewrites
+exactly that date's folders, so a stop at any point resumes without loss or repeats.
+
+A load writes only what its date changes, and looks up its transaction ids in an index
+that is read where it lies, so the thousandth date costs about as much as the first.
+Reports and exports are never rewritten: each run writes a new folder and records itself
+afterwards, and readers take the latest recorded run of each date, so re-reporting a date
+supersedes its rows without deleting any.
 """
 
 from __future__ import annotations
@@ -32,22 +35,22 @@ import datetime as dt
 import threading
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
-from functools import cached_property
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.functions import amount_is_valid
 from cardwatch.operators.guards import LoadRefused, refuse_if_any
-from cardwatch.functions import amount_is_valid, feed_date_of, feed_entity_of
+from cardwatch.operators.key_index import KeyIndex
 from cardwatch.operators.scd1 import apply_changes
-from cardwatch.operators.scd2 import scd2_history, scd2_merge, snapshot_calendar, snapshot_problems
-from cardwatch.operators.upsert import upsert
+from cardwatch.operators.scd2 import changes_of_history, is_open, scd2_changes, scd2_history, snapshot_calendar, snapshot_problems
 from cardwatch.plans import blacklist as bl
 from cardwatch.plans import facts, owners, rules, terminals
-from cardwatch.sources.deliveries import first_deliveries
+from cardwatch.sources.change_table import ChangeTable
+from cardwatch.sources.feeds import REQUIRED, Feeds, StagedFeeds
 from cardwatch.sources.tables import AUDIT_COLUMNS, MASTERS, Inputs, read_or_empty
 
 FACT_SCHEMA = (
@@ -55,7 +58,8 @@ FACT_SCHEMA = (
     "oper_type string, oper_result string, terminal string, txn_day date, feed_date date"
 )
 BLACKLIST_SCHEMA = "passport_num string, entry_dt date, first_feed_date date"
-LOADED_SCHEMA = "entity string, source_file string, arrived_at timestamp_ntz, feed_date date, loaded_at timestamp"
+LOADED_SCHEMA = "entity string, source_file string, arrived_at timestamp_ntz, feed_date date, edition string, loaded_at timestamp"
+SET_ASIDE_SCHEMA = "feed_date date, source_file string, reason string, set_aside_at timestamp"
 RUNS_SCHEMA = "report_dt date, run string"
 REPORT_SCHEMA = rules.REPORT_SCHEMA
 
@@ -66,8 +70,14 @@ REPORTS_AT_ONCE = 4
 
 ONE_DAY = dt.timedelta(days=1)
 
-# Files that a feed date cannot load without; one that is listed without lines is empty, not missing.
-REQUIRED = ("transactions", "terminals", "passport_blacklist")
+# Blacklist and terminal history are built again as a new edition when a missed date is loaded; run ids sort after this one.
+FIRST_EDITION = "first"
+
+# Dates that a first load commits together.
+DATES_AT_ONCE = 10
+
+# Changes of the blacklist and of the open terminal versions are folded into a whole table after so many dates.
+FOLD_AFTER = 50
 
 
 def new_run_id() -> str:
@@ -75,68 +85,16 @@ def new_run_id() -> str:
     return f"r{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
 
 
-class Feeds:
-    """The three delivered feeds and the list of their files, addressed by feed date.
-
-    ``files`` lists every delivery (source_file, arrived_at), so that a file without
-    lines is told from one that has not arrived.
-    """
-
-    def __init__(self, txn_feed: DataFrame, terminal_feed: DataFrame, blacklist_feed: DataFrame, files: DataFrame):
-        self.txn_feed = txn_feed
-        self.terminal_feed = terminal_feed
-        self.blacklist_feed = blacklist_feed
-        self.files = files
-
-    @classmethod
-    def of(cls, inputs: Inputs) -> Feeds:
-        return cls(inputs.txn_feed(), inputs.terminal_feed(), inputs.blacklist_feed(), inputs.feed_files())
-
-    @cached_property
-    def first_files(self) -> list[tuple]:
-        """(entity, source_file, arrived_at, feed_date) of every first delivery; one row per file."""
-        first = first_deliveries(self.files)
-        columns = [feed_entity_of("source_file"), "source_file", "arrived_at", feed_date_of("source_file")]
-        return [tuple(r) for r in first.select(*columns).collect()]
-
-    def feed_dates(self) -> list[dt.date]:
-        return sorted({f[3] for f in self.first_files if f[3] is not None})
-
-    def files_of(self, day: dt.date) -> dict[str, tuple]:
-        return {f[0]: f for f in self.first_files if f[3] == day}
-
-    @staticmethod
-    def _lines(feed: DataFrame, file: tuple) -> DataFrame:
-        return feed.where((F.col("source_file") == file[1]) & (F.col("arrived_at") == F.lit(file[2]))).withColumn(
-            "feed_date", F.lit(file[3])
-        )
-
-    def day(self, day: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Transaction lines, terminal snapshot and blacklist lines of the first deliveries dated ``day``."""
-        files = self.files_of(day)
-        missing = [e for e in REQUIRED if e not in files]
-        if missing:
-            raise LoadRefused(f"feed date {day}: missing files for {', '.join(missing)}")
-        txn = self._lines(self.txn_feed, files["transactions"]).select(
-            "source_file", "line_no", *facts.FACT_COLUMNS[:7], "feed_date"
-        )
-        snap = self._lines(self.terminal_feed, files["terminals"]).select(
-            "source_file", "row_no", "feed_date", terminals.KEY, *terminals.TRACKED
-        )
-        black = self._lines(self.blacklist_feed, files["passport_blacklist"]).where(F.col("passport").isNotNull())
-        black = black.select(
-            F.col("passport").alias("passport_num"), F.col("date").alias("entry_dt"), "feed_date", "row_no"
-        )
-        return txn, snap, black
-
-
 class Warehouse:
     """A stored warehouse below ``root`` (a folder every executor can reach)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._days: list[dt.date] | None = None
+        self._loaded: tuple[list[dt.date], str] | None = None
+        self._aside: list[Row] | None = None
+        self._tables: dict[str, ChangeTable] = {}
+        self.ids = KeyIndex(spark, self.path("transaction_ids"), "transaction_id")
         # Reports may end together, and two jobs must not append to one folder at a time.
         self._recording = threading.Lock()
 
@@ -151,13 +109,18 @@ class Warehouse:
     def loaded_files(self) -> DataFrame:
         return self._read(self.path("loaded_files"), LOADED_SCHEMA)
 
-    def loaded_days(self) -> list[dt.date]:
-        """Feed dates whose files are recorded as consumed (read once, then kept up to date)."""
-        if self._days is None:
+    def _commits(self) -> tuple[list[dt.date], str]:
+        """The loaded feed dates and the current edition (read once, then kept up to date)."""
+        if self._loaded is None:
             marks = self.loaded_files().where(F.col("entity").isin(*REQUIRED))
-            rows = marks.groupBy("feed_date").agg(F.countDistinct("entity").alias("n")).collect()
-            self._days = sorted(r["feed_date"] for r in rows if r["n"] >= len(REQUIRED))
-        return list(self._days)
+            rows = marks.groupBy("feed_date").agg(F.countDistinct("entity").alias("n"), F.max("edition").alias("edition")).collect()
+            whole = [r for r in rows if r["n"] >= len(REQUIRED)]
+            self._loaded = sorted(r["feed_date"] for r in whole), max([r["edition"] for r in whole], default=FIRST_EDITION)
+        return self._loaded
+
+    def loaded_days(self) -> list[dt.date]:
+        """Feed dates whose files are recorded as consumed."""
+        return list(self._commits()[0])
 
     def last_loaded(self) -> dt.date | None:
         days = self.loaded_days()
@@ -171,16 +134,29 @@ class Warehouse:
             return self.spark.createDataFrame([], FACT_SCHEMA)
         return f.where(F.col("feed_date") <= F.lit(last)).select(*facts.FACT_COLUMNS)
 
-    def _version(self, table: str, schema: str, day: dt.date | None) -> DataFrame:
-        if day is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table, f"feed_date={day.isoformat()}"))
+    def _table(self, name: str, key: str, schema: str, edition: str | None, stays: Column | None = None) -> ChangeTable:
+        path = self.path(name, edition or self._commits()[1])
+        return self._tables.setdefault(path, ChangeTable(self.spark, path, key, schema, stays))
+
+    def _blacklist(self, edition: str | None = None) -> ChangeTable:
+        return self._table("blacklist", "passport_num", BLACKLIST_SCHEMA, edition)
+
+    def _versions(self, edition: str | None = None) -> ChangeTable:
+        """The open terminal versions, changed by versions that close and open."""
+        return self._table("terminal_history", terminals.KEY, terminals.terminal_history_schema(), edition, stays=is_open())
 
     def blacklist(self, day: dt.date | None = None) -> DataFrame:
-        return self._version("blacklist", BLACKLIST_SCHEMA, day or self.last_loaded())
+        """The blacklist as it stands after ``day``, by default the last loaded date."""
+        last = day or self.last_loaded()
+        return self._blacklist().as_of(last) if last else self.spark.createDataFrame([], BLACKLIST_SCHEMA)
 
     def history(self, day: dt.date | None = None) -> DataFrame:
-        return self._version("terminal_history", terminals.terminal_history_schema(), day or self.last_loaded())
+        """The terminal history as it stands after ``day``: the versions closed by then, and the open ones."""
+        last = day or self.last_loaded()
+        if last is None:
+            return self.spark.createDataFrame([], terminals.terminal_history_schema())
+        closed = self._versions().changes(last).where(~is_open()).drop("feed_date")
+        return closed.unionByName(self._versions().as_of(last))
 
     def store_fact(self, lines: DataFrame) -> None:
         """Write staged transaction lines to the fact, and those without an id to quarantine.
@@ -190,13 +166,13 @@ class Warehouse:
         for rows, table, dates in ((facts.typed_fact(lines), "fact", ["txn_day", "feed_date"]), (facts.quarantine(lines), "quarantine", ["feed_date"])):
             rows.hint("rebalance", *dates).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*dates).parquet(self.path(table))
 
-    def store_blacklist(self, rows: DataFrame, day: dt.date) -> None:
-        """Write the blacklist as it stands after loading feed date ``day``."""
-        rows.write.mode("overwrite").parquet(self.path("blacklist", f"feed_date={day.isoformat()}"))
+    def store_blacklist(self, lines: DataFrame, edition: str | None = None) -> None:
+        """Write what loading blacklist lines date by date into an empty blacklist changes."""
+        self._blacklist(edition).change_all(bl.changes_by_date(lines))
 
-    def store_history(self, rows: DataFrame, day: dt.date) -> None:
-        """Write the terminal history as it stands after loading feed date ``day``."""
-        rows.write.mode("overwrite").parquet(self.path("terminal_history", f"feed_date={day.isoformat()}"))
+    def store_history(self, rows: DataFrame, edition: str | None = None) -> None:
+        """Write a terminal history as its loads would have written it."""
+        self._versions(edition).change_all(changes_of_history(rows))
 
     def master(self, name: str) -> DataFrame:
         """A master table as its latest completed run wrote it."""
@@ -239,8 +215,9 @@ class Warehouse:
         The quarantine is left to the first load, as it keeps whatever columns the lines have.
         """
         schemas = {
-            "fact": FACT_SCHEMA, "blacklist": BLACKLIST_SCHEMA, "terminal_history": terminals.terminal_history_schema(),
-            "loaded_files": LOADED_SCHEMA, "report": REPORT_SCHEMA, "report_runs": RUNS_SCHEMA, "export_runs": RUNS_SCHEMA,
+            "fact": FACT_SCHEMA, f"blacklist/{FIRST_EDITION}/changes": BLACKLIST_SCHEMA,
+            f"terminal_history/{FIRST_EDITION}/changes": terminals.terminal_history_schema(), "loaded_files": LOADED_SCHEMA,
+            "set_aside": SET_ASIDE_SCHEMA, "report": REPORT_SCHEMA, "report_runs": RUNS_SCHEMA, "export_runs": RUNS_SCHEMA,
         }
         for table, schema in schemas.items():
             self.spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(self.path(table))
@@ -282,8 +259,80 @@ class Warehouse:
 
     # Daily load -----------------------------------------------------------------------------
 
+    def set_aside(self) -> DataFrame:
+        """Feed dates that were passed over: with their files if these came too late, without if they never came."""
+        return self._read(self.path("set_aside"), SET_ASIDE_SCHEMA)
+
+    def _put_aside(self, day: dt.date, files: Iterable[str | None], reason: str) -> None:
+        known = {(r["feed_date"], r["source_file"]) for r in self._noted()}
+        rows = [(day, name, reason) for name in files if (day, name) not in known]
+        if rows:
+            notes = self.spark.createDataFrame(rows, "feed_date date, source_file string, reason string")
+            notes.withColumn("set_aside_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.path("set_aside"))
+            self._aside = None
+
+    def _noted(self) -> list[Row]:
+        """What was set aside, a row for each file or date (read once, then kept up to date)."""
+        if self._aside is None:
+            self._aside = self.set_aside().select("feed_date", "source_file").collect()
+        return self._aside
+
+    def skip(self, day: dt.date) -> None:
+        """Let later dates load without this one, whose files are missing; ``load_missed`` takes it in afterwards."""
+        self._put_aside(day, [None], "skipped: later dates load without it")
+
+    def skipped(self) -> set[dt.date]:
+        return {r["feed_date"] for r in self._noted() if r["source_file"] is None}
+
+    def _next(self, day: dt.date, skipped: set[dt.date]) -> dt.date:
+        """The date that has to load after ``day``."""
+        day += ONE_DAY
+        while day in skipped:
+            day += ONE_DAY
+        return day
+
+    def pending(self, feeds: Feeds, days: Iterable[dt.date]) -> list[dt.date]:
+        """Those of ``days`` that are still to load.
+
+        Files of a date before the first loaded one, or of a date that was skipped, come too
+        late for it: they are set aside, and later dates go on.
+        """
+        done, skipped = self.loaded_days(), self.skipped()
+        todo = []
+        for day in days:
+            if day in done:
+                continue
+            if day in skipped or (done and day < done[0]):
+                why = "skipped before its files came" if day in skipped else "dated before the first loaded date"
+                self._put_aside(day, sorted(f[1] for f in feeds.files_of(day).values()), why)
+            else:
+                todo.append(day)
+        return todo
+
+    def ready(self, feeds: Feeds) -> list[dt.date]:
+        """The pending dates that can load now: their files are there, and no date before them is missing."""
+        found, last, skipped = [], self.last_loaded(), self.skipped()
+        for day in self.pending(feeds, feeds.feed_dates()):
+            if len(feeds.files_of(day)) < len(REQUIRED) or (last is not None and day != self._next(last, skipped)):
+                break
+            found.append(day)
+            last = day
+        return found
+
+    def _refuse_problems(self, feeds: Feeds, day: dt.date) -> None:
+        """The checks of a date's files; they read the date's lines and no stored transaction."""
+        feeds.require(day)
+        lines = feeds.lines("transactions", [day])
+        again = self.ids.held(lines.where(F.col("transaction_id").isNotNull()), self.loaded_days())
+        problems = facts.load_problems(lines).unionByName(again.select("source_file", "line_no", "transaction_id", F.lit("already_stored").alias("reason")))
+        repeated = snapshot_problems(feeds.lines("terminals", [day]), terminals.KEY, "source_file").select(
+            "source_file", F.col(terminals.KEY).alias("key"), F.lit("null_or_repeated_terminal_id").alias("reason")
+        )
+        found = problems.select("source_file", F.col("transaction_id").alias("key"), "reason").unionByName(repeated)
+        refuse_if_any(found, f"feed date {day} refused")
+
     def load_day(self, feeds: Feeds, day: dt.date, null_safe: bool = False) -> None:
-        """Load one feed date: check all three files, write fact, blacklist and history, then mark the files.
+        """Load one feed date: check all three files, write what it changes in each table, then mark the files.
 
         Refuses (nothing written, nothing consumed) on a missing file, a repeated
         or already stored transaction id, a bad amount, or a NULL or repeated
@@ -294,114 +343,141 @@ class Warehouse:
         if day in self.loaded_days():
             return
         last = self.last_loaded()
-        if last is not None and day != last + ONE_DAY:
+        if last is not None and day != self._next(last, self.skipped()):
             why = "later dates are already loaded" if day < last else "earlier dates are not loaded yet"
             raise LoadRefused(f"feed date {day}: {why}")
-        txn, snap, black = feeds.day(day)
-        stored_ids = self.fact().select("transaction_id")
-        txn_problems = facts.load_problems(txn, stored_ids).select(
-            "source_file", F.col("transaction_id").alias("key"), "reason"
+        self._refuse_problems(feeds, day)
+
+        incoming = bl.blacklist_from_lines(bl.entries(feeds.lines("passport_blacklist", [day])))
+        opened = self._versions().as_of(last) if last else self.history()
+        snapshot = feeds.lines("terminals", [day]).select(terminals.KEY, *terminals.TRACKED)
+        changed = scd2_changes(opened, snapshot, terminals.KEY, terminals.TRACKED, dt.datetime.combine(day, dt.time()), null_safe)
+        self._side_by_side(
+            lambda: self.store_lines(feeds, [day]),
+            lambda: self._blacklist().change(bl.changed_entries(self.blacklist(last), incoming), day),
+            lambda: self._versions().change(changed, day),
         )
-        snap_problems = snapshot_problems(snap, terminals.KEY, "source_file").select(
-            "source_file", F.col(terminals.KEY).alias("key"), F.lit("null_or_repeated_terminal_id").alias("reason")
-        )
-        refuse_if_any(txn_problems.unionByName(snap_problems), f"feed date {day} refused")
-
-        incoming = bl.blacklist_from_lines(black)
-        blacklist = upsert(self.blacklist(last), incoming, "passport_num", keep_earliest=["first_feed_date"])
-        merged = scd2_merge(
-            self.history(last), snap.select(terminals.KEY, *terminals.TRACKED),
-            terminals.KEY, terminals.TRACKED, dt.datetime.combine(day, dt.time()), null_safe,
-        )
-        self._store(txn, blacklist, merged, day)
         self.mark_loaded(feeds.files_of(day).values())
+        self._fold_if_due(day)
+
+    def store_lines(self, feeds: Feeds, days: list[dt.date]) -> None:
+        """Write the transactions of these dates, and their ids to the index."""
+        lines = feeds.lines("transactions", days)
+        self._side_by_side(lambda: self.store_fact(lines), lambda: self.ids.add(lines.where(F.col("transaction_id").isNotNull())))
 
-    def _store(self, lines: DataFrame, blacklist: DataFrame, history: DataFrame, day: dt.date) -> None:
-        """Write the tables of a load up to ``day``; they don't depend on each other, so their jobs run side by side."""
-        with ThreadPoolExecutor(3) as pool:
-            writes = [
-                pool.submit(self.store_fact, lines),
-                pool.submit(self.store_blacklist, blacklist, day),
-                pool.submit(self.store_history, history, day),
-            ]
-            for write in writes:
-                write.result()
-
-    def mark_loaded(self, files: Iterable[tuple]) -> None:
-        """Record files as consumed: the commit point of their feed dates."""
-        rows = [(f[0], f[1], f[2], f[3]) for f in files]
-        marks = self.spark.createDataFrame(rows, "entity string, source_file string, arrived_at timestamp_ntz, feed_date date")
-        marks.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(self.path("loaded_files"))
-        self._days = None
+    @staticmethod
+    def _side_by_side(*jobs: Callable[[], None]) -> None:
+        """Run jobs that don't depend on each other together."""
+        with ThreadPoolExecutor(len(jobs)) as pool:
+            for job in [pool.submit(j) for j in jobs]:
+                job.result()
+
+    def _fold_if_due(self, day: dt.date) -> None:
+        for table in (self._blacklist(), self._versions()):
+            since = table.folded(day)
+            if len([d for d in self.loaded_days() if d <= day and (since is None or d > since)]) >= FOLD_AFTER:
+                table.fold(day)
+
+    def mark_loaded(self, files: Iterable[tuple], edition: str | None = None) -> None:
+        """Record files as consumed: the commit point of their feed dates, and of an edition if they bring one."""
+        days, current = self._commits()
+        rows = [(*f[:4], edition or current) for f in files]
+        marks = self.spark.createDataFrame(rows, "entity string, source_file string, arrived_at timestamp_ntz, feed_date date, edition string")
+        marks.withColumn("loaded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.path("loaded_files"))
+        self._loaded = sorted({*days, *(r[3] for r in rows)}), edition or current
 
     def backfill(self, feeds: Feeds, until: dt.date | None = None) -> list[dt.date]:
-        """Load every feed date (up to ``until``) into an empty warehouse in one pass.
-
-        The result equals loading the dates one by one.  The checks of all
-        dates run first and find the first date a daily load would refuse;
-        every date before it is loaded at once (one fact write, the blacklist
-        and the terminal history built by their bulk operators and stored as
-        the version of the last loaded date), and then that date is loaded
-        day by day, which refuses it with its precise reason.  A warehouse
-        that already holds dates continues day by day.
+        """Load every feed date (up to ``until``) into an empty warehouse, many dates at a time.
+
+        The result equals loading the dates one by one.  The lines of all dates are
+        staged by date in one pass, and the checks find the first date that a daily load
+        would refuse.  Blacklist and terminal history of the dates before it are written in
+        one pass each; a date's rows count once the date is loaded.  The transactions follow
+        in runs of ``DATES_AT_ONCE`` dates, and each run is committed, so that a stop loses
+        one run at most.  The refused date is then loaded by itself, which gives the precise
+        reason.  A warehouse that already holds dates continues day by day.
         """
         if self.loaded_days():
             return self.load_all(feeds, until)
-        dates = [d for d in feeds.feed_dates() if until is None or d <= until]
+        dates = self.pending(feeds, [d for d in feeds.feed_dates() if until is None or d <= until])
         if not dates:
             return []
+        feeds = feeds.staged(self.path("staged", new_run_id()), dates)
         bad = self._first_refused(feeds, dates)
         good = [d for d in dates if bad is None or d < bad]
         if good:
-            self._bulk_write(feeds, good)
+            runs = [good[i : i + DATES_AT_ONCE] for i in range(0, len(good), DATES_AT_ONCE)]
+            with ThreadPoolExecutor(1) as pool:
+                states = pool.submit(self._store_states, feeds, good, self._commits()[1])
+                for run in runs:
+                    self.store_lines(feeds, run)
+                    states.result()
+                    self.mark_loaded([f for d in run for f in feeds.files_of(d).values()])
+            self._fold_if_due(good[-1])
         return good + self.load_all(feeds, until)
 
     def _first_refused(self, feeds: Feeds, dates: list[dt.date]) -> dt.date | None:
         """The first of ``dates`` that a day-by-day load would refuse, found in one job."""
         missing = [d for d in dates if any(e not in feeds.files_of(d) for e in REQUIRED)]
-        missing += [d for before, d in pairwise(dates) if d != before + ONE_DAY]
-        lo, hi = F.lit(dates[0]), F.lit(dates[-1])
-        lines = facts.staged_lines(feeds.txn_feed).where(F.col("feed_date").between(lo, hi))
-        keyed = lines.where(F.col("transaction_id").isNotNull())
+        skipped = self.skipped()
+        missing += [d for before, d in pairwise(dates) if d != self._next(before, skipped)]
+        keyed = feeds.lines("transactions", dates).where(F.col("transaction_id").isNotNull())
         bad_amount = keyed.where(~amount_is_valid("amount")).select("feed_date")
-        per_day = keyed.groupBy("transaction_id", "feed_date").agg(F.count(F.lit(1)).alias("n"))
-        per_id = per_day.groupBy("transaction_id").agg(F.array_sort(F.collect_list(F.struct("feed_date", "n"))).alias("d"))
-        first = F.element_at("d", 1)
-        repeated = per_id.where((F.size("d") > 1) | (first["n"] > 1)).select(
-            F.when(first["n"] > 1, first["feed_date"]).otherwise(F.element_at("d", 2)["feed_date"]).alias("feed_date")
-        )
-        snaps = terminals.snapshot_lines(feeds.terminal_feed).where(F.col("feed_date").between(lo, hi))
-        bad_snap = snapshot_problems(snaps.select("feed_date", terminals.KEY), terminals.KEY, "feed_date").select("feed_date")
+        # A repeated id is refused by the second date that has it, or by the first that has it twice.
+        days = keyed.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("feed_date")).alias("d"))
+        repeated = days.where("n > 1").select(F.element_at("d", 2).alias("feed_date"))
+        bad_snap = snapshot_problems(feeds.lines("terminals", dates), terminals.KEY, "feed_date").select("feed_date")
         found = bad_amount.unionByName(repeated).unionByName(bad_snap).agg(F.min("feed_date")).first()[0]
         candidates = [d for d in [found, *missing] if d is not None]
         return min(candidates) if candidates else None
 
-    def _bulk_write(self, feeds: Feeds, days: list[dt.date]) -> None:
-        lo, hi = F.lit(days[0]), F.lit(days[-1])
-        lines = facts.staged_lines(feeds.txn_feed).where(F.col("feed_date").between(lo, hi))
-        black = bl.blacklist_lines(feeds.blacklist_feed).where(F.col("feed_date").between(lo, hi))
-        snaps = terminals.snapshot_lines(feeds.terminal_feed).where(F.col("feed_date").between(lo, hi))
-        history = scd2_history(
-            snaps.select("feed_date", terminals.KEY, *terminals.TRACKED),
-            snapshot_calendar(self.spark, days),
-            terminals.KEY,
-            terminals.TRACKED,
+    def _store_states(self, feeds: Feeds, days: list[dt.date], edition: str) -> None:
+        """Write what loading these dates in order changes in an empty blacklist and terminal history."""
+        snapshots = feeds.lines("terminals", days).select("feed_date", terminals.KEY, *terminals.TRACKED)
+        history = scd2_history(snapshots, snapshot_calendar(self.spark, days), terminals.KEY, terminals.TRACKED)
+        self._side_by_side(
+            lambda: self.store_blacklist(bl.entries(feeds.lines("passport_blacklist", days)), edition),
+            lambda: self.store_history(history, edition),
         )
-        self._store(lines, bl.blacklist_from_lines(black), history, days[-1])
-        self.mark_loaded([f for d in days for f in feeds.files_of(d).values()])
 
     def load_all(self, feeds: Feeds, until: dt.date | None = None) -> list[dt.date]:
         """Load every pending feed date in order (up to ``until``); stops at the first refused date."""
-        done = set(self.loaded_days())
-        loaded = []
-        for day in feeds.feed_dates():
-            if until is not None and day > until:
-                break
-            if day in done:
-                continue
+        todo = self.pending(feeds, [d for d in feeds.feed_dates() if until is None or d <= until])
+        feeds = self._staged(feeds, todo)
+        for day in todo:
             self.load_day(feeds, day)
-            loaded.append(day)
-        return loaded
+        return todo
+
+    def _staged(self, feeds: Feeds, days: list[dt.date]) -> Feeds:
+        """The feeds with the lines of several dates staged by date, so that the raw feed is read once for all."""
+        return feeds if len(days) < 2 or isinstance(feeds, StagedFeeds) else feeds.staged(self.path("staged", new_run_id()), days)
+
+    def load_missed(self, feeds: Feeds, day: dt.date) -> None:
+        """Load a date after later ones, and correct the tables and all reports that it affects.
+
+        The checks are those of a daily load.  Blacklist and terminal history depend on
+        the order of the dates, so they are built again as a new edition from the files of
+        all loaded dates; it counts from the moment the date's files are marked.  Reports
+        that are missing after a stop, or older than the edition, are made up for by the
+        next call.
+        """
+        done = self.loaded_days()
+        if day not in done:
+            if not done or day > done[-1]:
+                raise LoadRefused(f"feed date {day}: no later date is loaded, so it is not a missed one")
+            self._refuse_problems(feeds, day)
+            edition = new_run_id()
+            self._side_by_side(
+                lambda: self.store_lines(feeds, [day]),
+                lambda: self._store_states(feeds, sorted([*done, day]), edition),
+            )
+            self.mark_loaded(feeds.files_of(day).values(), edition)
+        edition = self._commits()[1]
+        first = self.fact().where(F.col("feed_date") == F.lit(day)).agg(F.min("txn_day")).first()[0]
+        stale = [r["report_dt"] for r in self._runs("report_runs").where(F.col("run") < edition).collect()]
+        affected = [d for d in stale if d >= min(day, first or day)]
+        if affected:
+            self.report_again(affected)
 
     # Report ---------------------------------------------------------------------------------
 
@@ -461,8 +537,14 @@ class Warehouse:
 
         steps: list[Future] = []
         with ThreadPoolExecutor(1) as exports, ThreadPoolExecutor(REPORTS_AT_ONCE) as reports:
-            for day in days if days is not None else feeds.feed_dates():
-                self.load_day(feeds, day)
+            days = list(days) if days is not None else feeds.feed_dates()
+            todo = self.pending(feeds, days)
+            staged = self._staged(feeds, todo)
+            for day in days:
+                if day in todo:
+                    self.load_day(staged, day)
+                elif day not in self.loaded_days():
+                    continue
                 report = [] if day in reported else [reports.submit(self.report_on_time, day, self.last_loaded())]
                 if day not in exported:
                     steps.append(exports.submit(export, day, *report, *steps[-1:]))

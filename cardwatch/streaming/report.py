@@ -4,8 +4,8 @@ The lines of the three feeds and the list of delivered files are stored as they
 arrive.  A file is listed once it has landed whole, also if it has no lines, so the
 list is read last.  A feed date is loaded and reported, exactly as the production loop
 does, once its three files are listed and every earlier date is done, also one whose
-files are still to come.  The warehouse
-records what it has loaded, reported and exported, so a restart goes on from there.
+files are still to come.  Files dated before the first loaded date are set aside.  The
+warehouse records what it has loaded, reported and exported, so a restart goes on from there.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cardwatch.plans.warehouse import ONE_DAY, REQUIRED, Feeds, Warehouse, new_run_id
+from cardwatch.plans.warehouse import Warehouse, new_run_id
+from cardwatch.sources.feeds import Feeds
 from cardwatch.sources.tables import Inputs
 from cardwatch.streaming.feeds import Store, lines_of, run_stream
 
@@ -48,9 +49,5 @@ class ReportStream:
             run_stream(self.spark, landings[feed], schemas[feed], store.checkpoint(), self._stage(feed))
         staged = [self.stages[f].read("lines", ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in schemas[f])) for f in FEEDS]
         feeds = Feeds(*staged)
-        ready = []
-        for day in feeds.feed_dates():
-            if len(feeds.files_of(day)) < len(REQUIRED) or (ready and day != ready[-1] + ONE_DAY):
-                break
-            ready.append(day)
-        self.warehouse.run(feeds, ready)
+        # Loaded dates go along, as a stop may have left their report or export undone.
+        self.warehouse.run(feeds, self.warehouse.loaded_days() + self.warehouse.ready(feeds))

@@ -3,7 +3,8 @@
 import tempfile
 
 from cardwatch.plans import jobs, rules
-from cardwatch.plans.warehouse import Feeds, Warehouse
+from cardwatch.plans.warehouse import Warehouse
+from cardwatch.sources.feeds import Feeds
 from cardwatch.sources.tables import Inputs
 
 

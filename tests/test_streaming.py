@@ -10,7 +10,7 @@ from compare import rows_of_spark
 
 from cardwatch.plans import blacklist as bl
 from cardwatch.plans import facts, jobs, terminals
-from cardwatch.plans.warehouse import Feeds
+from cardwatch.sources.feeds import Feeds
 from cardwatch.sources.tables import Inputs
 from cardwatch.streaming.feeds import BlacklistStream, FactStream, TerminalStream
 from cardwatch.streaming.report import ReportStream

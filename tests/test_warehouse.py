@@ -8,7 +8,8 @@ from compare import rows_of_spark
 
 from cardwatch.operators.guards import LoadRefused
 from cardwatch.plans import jobs, rules
-from cardwatch.plans.warehouse import Feeds, Warehouse
+from cardwatch.plans.warehouse import FIRST_EDITION, Warehouse
+from cardwatch.sources.feeds import Feeds
 from cardwatch.sources.tables import Inputs
 
 
@@ -176,7 +177,9 @@ def test_the_master_load_creates_the_other_tables_once(spark, sf001):
     feeds = Feeds.of(inputs)
     wh = fresh(spark)
     wh.load_master(inputs)
-    columns = {t: spark.read.parquet(wh.path(t)).columns for t in ("fact", "blacklist", "terminal_history", "report", "loaded_files")}
+    changes = {t: (t, FIRST_EDITION, "changes") for t in ("blacklist", "terminal_history")}
+    tables = {t: (t,) for t in ("fact", "report", "loaded_files")} | changes
+    columns = {t: spark.read.parquet(wh.path(*parts)).columns for t, parts in tables.items()}
     assert "transaction_id" in columns["fact"] and "passport_num" in columns["blacklist"]
     assert "terminal_id" in columns["terminal_history"] and "event_type" in columns["report"] and "source_file" in columns["loaded_files"]
     wh.run(feeds, feeds.feed_dates()[:1])
