@@ -9,7 +9,6 @@ by one matrix product for each n-gram length.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 from cardwatch.llm.batches import extended, slices, with_arrays
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # For n-grams of 1, 2 and 3 characters: the bits of the number that stands for an n-gram.
 BITS = (12, 14, 15)
 MIX = [np.uint32(x) for x in (2654435761, 2246822519, 3266489917)]
@@ -49,13 +47,16 @@ def presence(texts: list[str]) -> list[np.ndarray]:
     return [x / np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1)) for x in out]
 
 
-def sample(df: DataFrame, learn_from: Column, text: str, lang: str, key: str, per_language: int, in_all: int) -> list[tuple[str, str]]:
+def sample(df: DataFrame, learn_from: Column, text: str, lang: str, key: str, per_language: int, in_all: int, max_chars: int) -> list[tuple[str, str]]:
     """(text, language) of at most ``per_language`` texts each and ``in_all`` together, the same ones on each run."""
-    rows = df.where(learn_from & F.col(lang).isNotNull() & F.rlike(text, F.lit(r"\p{L}"))).select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.xxhash64(key).alias("draw"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "key"))
+    row = [F.col(key).alias("key"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hash")]
+    labelled = df.where(learn_from & F.col(lang).isNotNull())
+    rows = labelled.where(F.rlike(text, F.lit(r"\p{L}"))).select(*row, F.xxhash64(key).alias("draw"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "key", "hash"))
     chosen = rows.withColumn("place", place).where(F.col("place") <= per_language).orderBy("place", "lang").limit(in_all)
-    texts = df.where(learn_from).select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
-    return [(r.text, r.lang) for r in texts.orderBy("draw", "lang", "text").collect() if r.text]
+    chosen = chosen.select("key", "lang", "hash", "draw").distinct()
+    texts = labelled.select(*row, F.substring(text, 1, max_chars).alias("text")).join(F.broadcast(chosen), ["key", "lang", "hash"]).distinct()
+    return [(r.text, r.lang) for r in texts.orderBy("draw", "lang", "text").collect()]
 
 
 def fit(samples: list[tuple[str, str]], landmarks: int = 128, ridge: float = 0.01) -> Model:
@@ -79,7 +80,7 @@ def fit(samples: list[tuple[str, str]], landmarks: int = 128, ridge: float = 0.0
 def classify(model: Model, texts: list[str | None]) -> list[tuple[str, float]]:
     """(language, score from 0 to 1) of each text."""
     out = [(UNKNOWN, 0.0)] * len(texts)
-    readable = [i for i, t in enumerate(texts) if model.languages and t and LETTER.search(t)]
+    readable = [i for i, t in enumerate(texts) if model.languages and t and any(map(str.isalpha, t))]
     for begin in range(0, len(readable), TEXTS_AT_ONCE):
         rows = readable[begin : begin + TEXTS_AT_ONCE]
         scores = sum(x @ w for x, w in zip(presence([texts[i] for i in rows]), model.weights, strict=True))
@@ -89,15 +90,16 @@ def classify(model: Model, texts: list[str | None]) -> list[tuple[str, float]]:
 
 
 def identify(df: DataFrame, learn_from: Column | None = None, text: str = "text", lang: str = "lang", key: str = "doc_id",
-             per_language: int = 256, in_all: int = 2048) -> DataFrame:
+             per_language: int = 256, in_all: int = 2048, max_chars: int = 20_000) -> DataFrame:
     """Add lang_pred and score to each row, learned from the rows where ``learn_from`` holds and the language is known.
 
-    At most ``per_language`` texts of a language and ``in_all`` together are learned from;
+    At most ``per_language`` texts of a language and ``in_all`` together are learned from,
+    each up to ``max_chars`` characters, so what is fetched has a fixed bound;
     every row is classified, by its whole text alone.  A text that is null or has no
     letter gets ``und`` and score 0, and so does every text if no language is known.
     Other columns stay as they are; those named like the new ones are replaced.
     """
-    model = fit(sample(df, F.lit(True) if learn_from is None else learn_from, text, lang, key, per_language, in_all))
+    model = fit(sample(df, F.lit(True) if learn_from is None else learn_from, text, lang, key, per_language, in_all, max_chars))
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
