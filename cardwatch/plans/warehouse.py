@@ -14,7 +14,7 @@ Layout below one shared root folder:
     set_aside/                            feed dates that were passed over, and their files
     report/run=R/report_dt=D/             report rows of report date D written by run R
     report_runs/                          (report_dt, run) recorded after each report run
-    exports/report_YYYY-MM-DD/R/          CSV export of the whole report up to that date, run R
+    exports/report_YYYY-MM-DD.csv/R/      CSV export of the whole report up to that date, run R
     export_runs/                          (report_dt, run) recorded after each export
 
 Plain Parquet has no multi-table commit, so a feed date counts as loaded only
@@ -497,9 +497,9 @@ class Warehouse:
         return self.report().where(F.col("report_dt") == F.lit(day))
 
     def export(self, day: dt.date) -> str:
-        """Write every report row up to ``day`` as CSV with a header, in a new run folder of ``report_YYYY-MM-DD``."""
+        """Write every report row up to ``day`` as CSV with a header, in a new run folder of ``report_YYYY-MM-DD.csv``."""
         run = new_run_id()
-        out = self.path("exports", f"report_{day.isoformat()}", run)
+        out = self.path("exports", f"report_{day.isoformat()}.csv", run)
         report_as_text(self.report().where(F.col("report_dt") <= F.lit(day))).write.csv(
             out, header=True, escape='"', quote='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
         )
@@ -507,12 +507,12 @@ class Warehouse:
         return out
 
     def read_export(self, day: dt.date) -> DataFrame:
-        """The latest export of ``day`` read back as text."""
+        """The latest export of ``day`` read back as text; a quoted empty text stays one, and only a bare one is NULL."""
         latest = self._runs("export_runs").where(F.col("report_dt") == F.lit(day)).first()
         schema = "event_dt string, passport string, fio string, phone string, event_type string, report_dt string"
         return self.spark.read.csv(
-            self.path("exports", f"report_{day.isoformat()}", latest["run"]), schema=schema, header=True, escape='"',
-            multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+            self.path("exports", f"report_{day.isoformat()}.csv", latest["run"]), schema=schema, header=True, escape='"',
+            multiLine=True, nullValue="\x01", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
         )
 
     def report_on_time(self, day: dt.date, loaded: dt.date) -> None:

@@ -102,7 +102,7 @@ def test_export_round_trip_keeps_blanks_commas_and_quotes(spark):
     back = sorted(tuple(r) for r in wh.read_export(dt.date(2025, 3, 1)).collect())
     assert back == sorted([
         ("2025-03-01 10:00:00", "1 2", 'Ann "A", B ', None, "BAD_ACCOUNT", "2025-03-01"),
-        ("2025-03-01 11:00:00", "3 4", "Line\nBreak", None, "BAD_PASSPORT", "2025-03-01"),
+        ("2025-03-01 11:00:00", "3 4", "Line\nBreak", "", "BAD_PASSPORT", "2025-03-01"),
     ])
     text = "\n".join(r[0] for r in spark.read.text(out).collect())
     assert "event_dt,passport,fio,phone,event_type,report_dt" in text
