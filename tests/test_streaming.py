@@ -74,3 +74,21 @@ def test_report_stream_waits_for_a_date_that_arrives_after_the_next(spark, sf001
         assert stream.warehouse.loaded_days() == loaded
     want = jobs.report_as_run_daily(spark, sf001).where(f"report_dt <= '{days[2]}'")
     assert rows_of_spark(stream.warehouse.report()) == rows_of_spark(want)
+
+
+def test_report_stream_goes_on_when_files_of_an_older_date_arrive(spark, sf001):
+    inputs = Inputs(spark, sf001)
+    whole = Feeds.of(inputs)
+    old, first, second = whole.feed_dates()[:3]
+    feeds = {"txn": inputs.txn_feed(), "terminals": inputs.terminal_feed(), "blacklist": inputs.blacklist_feed(), "files": inputs.feed_files()}
+    root = tempfile.mkdtemp(prefix="cardwatch-stream-", dir="/tmp")
+    landings = {e: tempfile.mkdtemp(prefix="cardwatch-landing-", dir="/tmp") for e in feeds}
+    for arrived, loaded in (([first], [first]), ([old, second], [first, second])):
+        names = [f[1] for d in arrived for f in whole.files_of(d).values()]
+        for e, feed in feeds.items():
+            feed.where(feed.source_file.isin(names)).coalesce(1).write.mode("append").parquet(landings[e])
+        stream = ReportStream(spark, root, inputs)
+        stream.run(landings, {e: f.schema for e, f in feeds.items()})
+        assert stream.warehouse.loaded_days() == loaded
+        assert {r.report_dt for r in stream.warehouse._runs("report_runs").collect()} == set(loaded)
+    assert {r.source_file for r in stream.warehouse.set_aside().collect()} == {f[1] for f in whole.files_of(old).values()}
