@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,25 +23,50 @@ TXN_TEXT_COLUMNS = [
     "transaction_id", "transaction_date", "amount", "card_num", "oper_type", "oper_result", "terminal",
 ]
 
+# Files whose header is read at the same time.
+HEADERS_AT_ONCE = 16
+
+
+class FirstLine(NamedTuple):
+    path: str
+    line: str
+
+
+def first_lines(spark: SparkSession, folder: str, pattern: str) -> list[FirstLine]:
+    """The path and first line of every matching file of a folder; nothing else of the files is read."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def read(status) -> FirstLine:
+        stream = fs.open(status.getPath())
+        try:
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+        return FirstLine(status.getPath().toString(), line or "")
+
+    files = [s for s in fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, pattern)) or [] if s.isFile()]
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        return list(pool.map(read, files))
+
 
 def read_delimited(
     spark: SparkSession, path: str, pattern: str, columns: list[str], sep: str = ";", expected: Iterable[str] = ()
 ) -> DataFrame:
     """These columns of every matching file under ``path`` as text, plus ``source_file``.
 
+    A file's first line is its header; files without all of these columns are left out.
     Files are read together with those that have the same header, so the order of
     columns may differ between files and further columns are ignored.
     """
-    text = spark.read.option("pathGlobFilter", pattern).text(path)
-    named = reduce(lambda a, b: a & b, [F.array_contains(F.split("value", sep), c) for c in columns])
-    # A header is the one line that names all columns: one row per file.
-    found = text.where(named).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("name"), "value").collect()
-    missing = sorted(set(expected) - {f["name"] for f in found})
+    found = [f for f in first_lines(spark, path, pattern) if set(columns) <= set(f.line.split(sep))]
+    missing = sorted(set(expected) - {f.path.rpartition("/")[2] for f in found})
     if missing or not found:
         raise FileNotFoundError(f"no file with a complete header: {', '.join(missing) or pattern}")
     by_header = defaultdict(list)
     for f in found:
-        by_header[f["value"]].append(f["path"])
+        by_header[f.line].append(f.path)
     reader = spark.read.options(header=True, sep=sep, mode="FAILFAST", enforceSchema=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     parts = [
         reader.schema(", ".join(f"`{c}` string" for c in header.split(sep))).csv(paths).select(*columns, F.col("_metadata.file_name").alias("source_file"))
