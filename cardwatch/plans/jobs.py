@@ -219,7 +219,8 @@ def rule_bad_account(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_cities_anchor(spark: SparkSession, folder: str) -> DataFrame:
     """Different cities within an hour, one row per anchor operation."""
-    return rules.cities_anchor(Context(spark, folder).rule_inputs().enriched())
+    inputs = Context(spark, folder).rule_inputs()
+    return rules.cities_anchor(inputs.enriched(), inputs.owners)
 
 
 def rule_cities_pair(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +235,8 @@ def rule_cities_consecutive(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_cities_current_terminals(spark: SparkSession, folder: str) -> DataFrame:
     """The city rule with terminal cities from the versions open after the last load."""
-    return rules.cities_anchor(Context(spark, folder).rule_inputs().enriched_current())
+    inputs = Context(spark, folder).rule_inputs()
+    return rules.cities_anchor(inputs.enriched_current(), inputs.owners)
 
 
 def rule_probing_global(spark: SparkSession, folder: str) -> DataFrame:

@@ -138,17 +138,16 @@ def _city_events(enriched: DataFrame) -> DataFrame:
     return enriched.where(F.col("transaction_date").isNotNull()).withColumn("_s", epoch_seconds("transaction_date"))
 
 
-_CLIENT_COLUMNS = ["client_id", "txn_day", "passport_num", "fio", "phone"]
-
-
-def cities_anchor(enriched: DataFrame, band: int = CITY_BAND_SECONDS) -> DataFrame:
+def cities_anchor(enriched: DataFrame, owners: DataFrame, band: int = CITY_BAND_SECONDS) -> DataFrame:
     """One row per anchor: a distinct (client, day, city, time) with an operation elsewhere within the band.
 
     ``event_dt`` is the later of the anchor's time and its earliest partner's
-    time, so one simple pair gives two identical rows.
+    time, so one simple pair gives two identical rows.  The search carries client ids
+    only; names, phones and passports join the anchors that it finds.
     """
-    anchors = band_anchors(_city_events(enriched), _CLIENT_COLUMNS, "terminal_city", "_s", band)
-    return report_rows(anchors, seconds_to_ts(F.col("partner_seconds")), DIFF_CITIES)
+    anchors = band_anchors(_city_events(enriched), ["client_id", "txn_day"], "terminal_city", "_s", band)
+    clients = owners.select("client_id", "passport_num", "fio", "phone").distinct()
+    return report_rows(anchors.join(clients, "client_id"), seconds_to_ts(F.col("partner_seconds")), DIFF_CITIES)
 
 
 def cities_pair(enriched: DataFrame, band: int = CITY_BAND_SECONDS) -> DataFrame:
@@ -248,7 +247,7 @@ def flagged_transactions(inputs: RuleInputs) -> DataFrame:
     Both operations of a city pair are flagged, each once however many partners it has.
     """
     events = _city_events(inputs.enriched())
-    anchors = band_anchors(events, _CLIENT_COLUMNS, "terminal_city", "_s", CITY_BAND_SECONDS)
+    anchors = band_anchors(events, ["client_id", "txn_day"], "terminal_city", "_s", CITY_BAND_SECONDS)
     cities = events.join(anchors, ["client_id", "txn_day", "terminal_city", "_s"], "left_semi").withColumn("event_type", F.lit(DIFF_CITIES))
     probes = probing_chains(inputs.day_transactions(), (), 3).join(inputs.owners, "card_num").withColumn("event_type", F.lit(AMOUNT_PROBING))
     parts = [p.select(*[{"report_dt": F.col("txn_day").alias("report_dt"), "passport": F.col("passport_num").alias("passport")}.get(c, c) for c in FLAGGED_COLUMNS])
@@ -258,5 +257,5 @@ def flagged_transactions(inputs: RuleInputs) -> DataFrame:
 
 def fraud_report(inputs: RuleInputs) -> DataFrame:
     """The four reported rules for every report day: union with duplicates kept."""
-    enriched = inputs.enriched()
-    return owner_rules(inputs).unionByName(cities_anchor(enriched)).unionByName(probing(inputs))
+    cities = cities_anchor(inputs.enriched(), inputs.owners)
+    return owner_rules(inputs).unionByName(cities).unionByName(probing(inputs))

@@ -56,3 +56,9 @@ def test_owner_rules_pick_the_owners_before_the_join(spark, sf001):
     text = plan(jobs.rule_bad_account(spark, sf001))
     accounts = [line for line in text.splitlines() if "FileScan parquet" in line and "valid_to" in line.split("ReadSchema:")[-1]]
     assert accounts and all("LessThanOrEqual(valid_to" in line for line in accounts)
+
+
+def test_city_search_carries_no_owner_texts(spark, sf001):
+    text = plan(jobs.rule_cities_anchor(spark, sf001))
+    copies = [line for line in text.splitlines() if "Generate explode" in line or " Window " in line]
+    assert copies and not any(name in line for line in copies for name in ("fio", "phone", "passport_num"))

@@ -65,8 +65,9 @@ CLIENT = [("C1", None, "K1", "P1", None, "x", None), ("C2", None, "K1", "P1", No
 
 def cities(spark, events, mode):
     rows = [(f"{i:03d}", t, "10.00", "C1" if i % 2 else "C2", "SUCCESS", term) for i, (t, term) in enumerate(events)]
-    enriched = inputs(spark, rows, CLIENT, first=D, last=NEXT).enriched()
-    return times(getattr(rules, mode)(enriched))
+    given = inputs(spark, rows, CLIENT, first=D, last=NEXT)
+    who = [given.owners] if mode == "cities_anchor" else []
+    return times(getattr(rules, mode)(given.enriched(), *who))
 
 
 def test_cities_simple_pair(spark):
