@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICES = 6
+# The most rows and queries in a block.  Each row is copied once per block of queries, and each query once per block of rows.
 ROWS_PER_BLOCK = 65_536
-QUERIES_PER_BLOCK = 1_024
+QUERIES_PER_BLOCK = 32_768
+# A table that fits few blocks is cut further, down to this many rows, to give all cores work.
+ROWS_WORTH_A_BLOCK = 8_192
 
 
 class SlicedBlock:
@@ -109,12 +112,14 @@ def top_k(df: DataFrame, is_query, k: int = 10, key: str = "vec_id", vector: str
 
     All rows are candidates.  Rows and queries are dealt to blocks of bounded size, and
     each pair of blocks is one group; its best rows meet the other blocks' in the end.
-    Only the key and the vector are read.
+    Only the key and the vector are read.  Rows that repeat a key are candidates each for
+    itself, but never for their own key; as a query the key stands once, with its smallest vector.
     """
     vectors = whole_vectors(df, key, vector, scale)
-    queries = whole_vectors(df.where(is_query), key, vector, scale)
+    queries = whole_vectors(df.where(is_query), key, vector, scale).groupBy("id").agg(F.min("vector").alias("vector"))
     n_rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    blocks = -(-n_rows // rows_per_block) or 1
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, -(-n_rows // rows_per_block), min(2 * cores, n_rows // ROWS_WORTH_A_BLOCK))
     query_blocks = -(-queries.count() // queries_per_block) or 1
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:

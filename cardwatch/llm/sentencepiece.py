@@ -3,12 +3,14 @@
 A text gets a blank before it, blanks become marks, and Viterbi picks the pieces whose
 log scores sum highest; ties go to the longer last piece.  A character without a
 piece is written as its UTF-8 bytes.  Pieces never reach across a word's leading
-blank, so a task splits each distinct word once, many words at a time in numpy.
+blank, so a task splits each distinct word once, many words at a time in numpy.  Long
+texts without blanks are split one by one, from each piece found to the next.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,9 +22,12 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 from cardwatch.llm.batches import extended, ragged_take, slices, with_arrays
 from cardwatch.llm.pieces import MARK, Vocabulary
 
-# Words that a task remembers, and characters that it splits at a time.
+# Words that a task remembers, and pieces that they may take together.
 KNOWN_WORDS = 250_000
+KNOWN_PIECES = 2_000_000
+# Characters that a task splits at a time, and the length beyond which a word is split by itself.
 CHARS_AT_ONCE = 200_000
+LONG_WORD = 200
 
 
 def split_words(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +87,51 @@ def split_words(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarray
     return ragged_take(flat, (np.cumsum(counts) - counts)[order], counts[order]), counts[order]
 
 
+def _found_pieces(v: Vocabulary, codes: np.ndarray, first: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, length, id) of every piece that begins from ``first`` up to ``stop``, by start; id -1 for a character without one."""
+    at, state, found = np.arange(first, stop), np.zeros(stop - first, dtype=np.int32), []
+    for length in range(1, v.longest + 1):
+        inside = at + length <= len(codes)
+        at, state = at[inside], state[inside]
+        state = v.step(state, codes[at + length - 1])
+        hit = np.where(state >= 0, v.piece[state], -1)
+        kept = (hit >= 0) | (length == 1)
+        found.append((at[kept], np.full(int(kept.sum()), length), hit[kept]))
+        at, state = at[state >= 0], state[state >= 0]
+    begin, length, ident = (np.concatenate(part) for part in zip(*found, strict=True))
+    order = np.argsort(begin, kind="stable")
+    return begin[order], length[order], ident[order]
+
+
+def split_long_word(v: Vocabulary, word: str) -> np.ndarray:
+    """Piece ids of one word (blanks as marks), in time that follows the pieces found in it.
+
+    Scores are summed in double precision: over a long text, single precision loses the
+    digits that tell close splits apart.
+    """
+    points, codes = v.encode_chars(word)
+    n = len(points)
+    length_to, piece_to = array("i", bytes(4 * (n + 1))), array("i", bytes(4 * (n + 1)))
+    best = [0.0]  # for the characters from ``first`` on
+    for first in range(0, n, CHARS_AT_ONCE):
+        stop = min(n, first + CHARS_AT_ONCE)
+        best += [-np.inf] * (stop - first + v.longest + 1 - len(best))
+        begin, length, ident = _found_pieces(v, codes, first, stop)
+        scores = np.where(ident >= 0, v.scores[ident], v.unknown_score)
+        # For one end, longer pieces come first and keep their place in a tie.
+        for a, size, i, score in zip((begin - first).tolist(), length.tolist(), ident.tolist(), scores.tolist(), strict=True):
+            total = best[a] + score
+            if total > best[a + size]:
+                best[a + size] = total
+                length_to[first + a + size], piece_to[first + a + size] = size, i
+        best = best[stop - first :]
+    ids, pos = array("q"), n
+    while pos:
+        i, pos = piece_to[pos], pos - length_to[pos]
+        ids.append(i if i >= 0 else -1 - int(points[pos]))
+    return _bytes_for_unknown(v, np.array(ids, dtype=np.int64)[::-1], np.array([len(ids)]))[0]
+
+
 def _bytes_for_unknown(v: Vocabulary, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     where = np.flatnonzero(ids < 0)
     if not where.size:
@@ -107,18 +157,25 @@ class Encoder:
         self.starts = self.lengths = np.zeros(0, dtype=np.int64)
         self.pool = np.zeros(0, dtype=np.int32)
 
-    def _learn(self, words: list[str]) -> None:
+    def _keep(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(counts) - counts])
+        self.lengths = np.concatenate([self.lengths, counts])
+        self.pool = np.concatenate([self.pool, ids])
+
+    def _learn(self, new: list[str]) -> None:
+        words = [w for w in new if len(w) <= LONG_WORD]
         ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)))
         begin = 0
         while begin < len(words):
             done = int(ends[begin - 1]) if begin else 0
             stop = max(begin + 1, int(np.searchsorted(ends, done + CHARS_AT_ONCE, side="right")))
-            ids, counts = split_words(self.v, [w.replace(" ", MARK) for w in words[begin:stop]])
-            self.known.update(zip(words[begin:stop], range(len(self.known), len(self.known) + stop - begin), strict=True))
-            self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(counts) - counts])
-            self.lengths = np.concatenate([self.lengths, counts])
-            self.pool = np.concatenate([self.pool, ids])
+            self._keep(words[begin:stop], *split_words(self.v, [w.replace(" ", MARK) for w in words[begin:stop]]))
             begin = stop
+        for word in new:
+            if len(word) > LONG_WORD:
+                ids = split_long_word(self.v, word.replace(" ", MARK))
+                self._keep([word], ids, np.array([len(ids)]))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts, one after another, and how many each has."""
@@ -128,7 +185,7 @@ class Encoder:
             found = self.chunks.findall(" " + text.replace(MARK, " ")) if text else []
             words += found
             per_text.append(len(found))
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > KNOWN_WORDS or len(self.pool) > KNOWN_PIECES:
             self._forget()
         self._learn(list(set(words).difference(self.known)))
         slots = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))

@@ -2,7 +2,8 @@
 
 The distinct words of a task go into a trie, one level of characters at a time.  The
 best score and its number of pieces are found once for each prefix, however many
-words share it, and a word's count is what stands at its last node.
+words share it, and a word's count is what stands at its last node.  Long texts
+without blanks share hardly any prefix and are split one by one.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.types import LongType, StructField
 
 from cardwatch.llm.batches import extended, slices, with_arrays
 from cardwatch.llm.pieces import MARK, Vocabulary
+from cardwatch.llm.sentencepiece import LONG_WORD, split_long_word
 
 KNOWN_WORDS = 250_000
 WORDS_AT_ONCE = 20_000
@@ -62,15 +64,21 @@ def count_words(v: Vocabulary, words: list[str]) -> np.ndarray:
 
 
 def count_texts(v: Vocabulary, chunks: re.Pattern, known: dict[str, int], texts: list[str | None]) -> list[int]:
-    """Pieces of each text; ``known`` keeps the counts of words met before."""
+    """Pieces of each text; ``known`` keeps the counts of words met before, but for long ones."""
     found = [chunks.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
     if len(known) > KNOWN_WORDS:
         known.clear()
-    new = list(set().union(*found).difference(known))
-    for begin in range(0, len(new), WORDS_AT_ONCE):
-        words = new[begin : begin + WORDS_AT_ONCE]
+    new = set().union(*found).difference(known)
+    long = [w for w in new if len(w) > LONG_WORD]
+    short = list(new.difference(long))
+    for begin in range(0, len(short), WORDS_AT_ONCE):
+        words = short[begin : begin + WORDS_AT_ONCE]
         known.update(zip(words, count_words(v, [w.replace(" ", MARK) for w in words]).tolist(), strict=True))
-    return [sum(map(known.__getitem__, words)) for words in found]
+    known.update((w, len(split_long_word(v, w.replace(" ", MARK)))) for w in long)
+    counts = [sum(map(known.__getitem__, words)) for words in found]
+    for w in long:
+        del known[w]
+    return counts
 
 
 def count_tokens(df: DataFrame, v: Vocabulary, text: str = "text", into: str = "n_tokens") -> DataFrame:

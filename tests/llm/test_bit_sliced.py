@@ -28,3 +28,10 @@ def test_fewer_rows_than_asked_for_and_none(spark):
     df = spark.createDataFrame([(0, [0.0, 0.0]), (1, [1.0, -1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in bit_sliced.top_k(df, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 0)]
     assert bit_sliced.top_k(df.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_repeated_keys(spark):
+    # Made-up rows: key 0 stands twice and asks with its smaller vector, [1, 1]; key 1 is found twice.
+    df = spark.createDataFrame([(0, [2.0, 0.0]), (0, [1.0, 1.0]), (1, [3.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 2.0])], "vec_id long, embedding array<float>")
+    got = bit_sliced.top_k(df, F.col("vec_id") == 0, k=3, scale=1).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 1, 3), (0, 2, 2, 2), (0, 3, 1, 1)]

@@ -2,7 +2,10 @@
 
 import os
 import random
+import re
+import time
 
+import numpy as np
 import pytest
 
 from cardwatch.llm import pieces, sentencepiece, token_counts
@@ -49,6 +52,40 @@ def test_encoding_equals_the_library(vocabulary, library):
         at += n
 
 
+def total(vocabulary, ids) -> float:
+    """The summed score of pieces, where bytes count nothing."""
+    return float(vocabulary.scores[ids].astype(np.float64).sum())
+
+
+def test_long_texts_without_blanks_score_as_well_as_the_library_and_take_little_time(vocabulary, library):
+    # Made-up texts like embedded images, paragraphs of Chinese with odd characters, and one repeated letter.
+    rng = random.Random(6)
+    image = "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/") for _ in range(400_000))
+    chinese = "".join(rng.choice("的一是在不了有和人这中大为上个国我以要他🙂ü") for _ in range(50_000))
+    for text in (image, chinese, "a" * 30_000):
+        started = time.process_time()
+        ids, counts = sentencepiece.Encoder(vocabulary).encode([text])
+        assert time.process_time() - started < 5
+        theirs = np.array(library.encode(text))
+        assert counts.tolist() == [len(ids)] and library.decode(ids.tolist()) == text
+        # Over such lengths the library's sums are rounded, so a few pieces of nearly equal score may differ.
+        assert total(vocabulary, ids) >= total(vocabulary, theirs) - 1e-3 and len(ids) == pytest.approx(len(theirs), rel=1e-4)
+        assert token_counts.count_texts(vocabulary, re.compile(vocabulary.chunk_pattern), {}, [text]) == [len(ids)]
+
+
+@pytest.mark.parametrize("at_once", [7, 200_000])
+def test_both_ways_to_split_a_word_score_alike(vocabulary, monkeypatch, at_once):
+    monkeypatch.setattr(sentencepiece, "CHARS_AT_ONCE", at_once)
+    words = [w.replace(" ", pieces.MARK) for t in sample_texts() for w in re.findall(vocabulary.chunk_pattern, t)]
+    ids, counts = sentencepiece.split_words(vocabulary, words)
+    for word, together in zip(words, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
+        alone = sentencepiece.split_long_word(vocabulary, word)
+        # Splits of equal score may differ, as rounding decides between them.
+        assert total(vocabulary, alone) == pytest.approx(total(vocabulary, together), abs=1e-3), word
+        table = sentencepiece.piece_bytes(vocabulary)
+        assert b"".join(table[i] for i in alone) == word.replace(pieces.MARK, " ").encode()
+
+
 def test_decoding_gives_the_text_back(spark, vocabulary):
     texts = [None, "", *sample_texts()]
     df = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, decoded string")
