@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions import feed_date_of, feed_entity_of
 from cardwatch.operators.scd2 import history_problems
 from cardwatch.plans import blacklist as bl
-from cardwatch.plans import facts, owners, rules, summaries, terminals
+from cardwatch.plans import facts, owners, reviews, rules, summaries, terminals
 from cardwatch.plans.warehouse import Warehouse, report_delta
 from cardwatch.session import scratch_path
 from cardwatch.sources.deliveries import deliveries
@@ -289,6 +289,22 @@ def suspect_list(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.suspects(flagged_transactions(spark, folder))
 
 
+def double_charges(spark: SparkSession, folder: str, gap: int = 60) -> DataFrame:
+    """Operations that went through twice within seconds, so that the repeated charge can be refunded."""
+    return reviews.double_charges(Context(spark, folder).fact, gap)
+
+
+def compromised_terminals(spark: SparkSession, folder: str) -> DataFrame:
+    """For each terminal, how many of its cards were misused later: where card data is being stolen."""
+    ctx = Context(spark, folder)
+    return reviews.compromised_terminals(ctx.fact, rules.misuse_flags(ctx.rule_inputs()))
+
+
+def redelivery_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated deliveries compared with the loaded one, so that a corrected file is not silently ignored."""
+    return reviews.redelivery_check(Inputs(spark, folder))
+
+
 def terminal_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of a terminal with its old and new values."""
     return summaries.terminal_changes(Context(spark, folder).history)

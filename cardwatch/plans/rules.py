@@ -241,8 +241,13 @@ FLAGGED_COLUMNS = ["transaction_id", "event_type", "report_dt", "transaction_dat
                    "card_num", "terminal", "client_id", "passport", "fio", "phone"]
 
 
-def flagged_transactions(inputs: RuleInputs) -> DataFrame:
-    """The transactions behind the report: one row per transaction and rule.
+def _flagged(hits: DataFrame) -> DataFrame:
+    renamed = {"report_dt": F.col("txn_day").alias("report_dt"), "passport": F.col("passport_num").alias("passport")}
+    return hits.select(*[renamed.get(c, c) for c in FLAGGED_COLUMNS])
+
+
+def misuse_flags(inputs: RuleInputs) -> DataFrame:
+    """The transactions behind the city and the probing rule, which point to a stolen card.
 
     Both operations of a city pair are flagged, each once however many partners it has.
     """
@@ -250,9 +255,12 @@ def flagged_transactions(inputs: RuleInputs) -> DataFrame:
     anchors = band_anchors(events, ["client_id", "txn_day"], "terminal_city", "_s", CITY_BAND_SECONDS)
     cities = events.join(anchors, ["client_id", "txn_day", "terminal_city", "_s"], "left_semi").withColumn("event_type", F.lit(DIFF_CITIES))
     probes = probing_chains(inputs.day_transactions(), (), 3).join(inputs.owners, "card_num").withColumn("event_type", F.lit(AMOUNT_PROBING))
-    parts = [p.select(*[{"report_dt": F.col("txn_day").alias("report_dt"), "passport": F.col("passport_num").alias("passport")}.get(c, c) for c in FLAGGED_COLUMNS])
-             for p in (owner_hits(inputs), cities, probes)]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return _flagged(cities).unionByName(_flagged(probes))
+
+
+def flagged_transactions(inputs: RuleInputs) -> DataFrame:
+    """The transactions behind the report: one row per transaction and rule."""
+    return _flagged(owner_hits(inputs)).unionByName(misuse_flags(inputs))
 
 
 def fraud_report(inputs: RuleInputs) -> DataFrame:

@@ -399,3 +399,59 @@ SELECT s.master, s.id, ref, valid_to, last_name, first_name, patronymic, date_of
        create_day AS create_dt, c.update_dt
 FROM steps s JOIN latest_change c ON s.master = c.master AND s.id = c.id WHERE from_last = 1
 """
+
+REPEATED_CHARGES = _with(TXN_FIRST, FACT) + """, accepted AS (
+  SELECT *, coalesce(date_diff('second', lag(transaction_date) OVER w, transaction_date) > 60, true) AS begins
+  FROM fact WHERE oper_result = 'SUCCESS' AND card_num IS NOT NULL AND terminal IS NOT NULL AND oper_type IS NOT NULL
+    AND amount IS NOT NULL AND transaction_date IS NOT NULL
+  WINDOW w AS (PARTITION BY card_num, terminal, oper_type, amount ORDER BY transaction_date, transaction_id)
+), series AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY card_num, terminal, oper_type, amount ORDER BY transaction_date, transaction_id) AS n FROM accepted
+)
+SELECT transaction_id, first_value(transaction_id) OVER s AS original_id,
+       date_diff('second', first_value(transaction_date) OVER s, transaction_date) AS seconds_after,
+       transaction_date, amount, card_num, terminal, oper_type
+FROM series
+WINDOW s AS (PARTITION BY card_num, terminal, oper_type, amount, n ORDER BY transaction_date, transaction_id)
+QUALIFY NOT begins"""
+
+TERMINALS_OF_MISUSED_CARDS = _with(*_BASE, *_HIST, ENRICHED, DAY_ENR) + """, chain AS (
+  SELECT *, lag(amount, 1) OVER w AS a1, lag(amount, 2) OVER w AS a2, lag(oper_result, 1) OVER w AS r1,
+         lag(oper_result, 2) OVER w AS r2, lag(transaction_date, 2) OVER w AS t2
+  FROM day_fact WHERE transaction_date IS NOT NULL WINDOW w AS (PARTITION BY txn_day ORDER BY transaction_date, transaction_id)
+), hit AS (
+  SELECT card_num, min(txn_day) AS hit_day FROM (
+    SELECT card_num, txn_day FROM chain
+    WHERE oper_result = 'SUCCESS' AND r1 = 'REJECT' AND r2 = 'REJECT' AND a2 > a1 AND a1 > amount
+      AND date_diff('second', t2, transaction_date) <= 1200 AND card_num IN (SELECT card_num FROM owners)
+    UNION ALL
+    SELECT a.card_num, a.txn_day FROM day_enr a JOIN day_enr b
+      ON a.client_id = b.client_id AND a.txn_day = b.txn_day AND a.terminal_city <> b.terminal_city
+     AND abs(date_diff('second', a.transaction_date, b.transaction_date)) <= 3600
+  ) GROUP BY card_num
+)
+SELECT terminal, count(DISTINCT f.card_num) AS n_cards, count(DISTINCT f.card_num) FILTER (txn_day < hit_day) AS n_hit_cards,
+       count(DISTINCT f.card_num) FILTER (txn_day < hit_day) / count(DISTINCT f.card_num) AS share,
+       min(transaction_date) FILTER (txn_day < hit_day) AS first_use, max(transaction_date) FILTER (txn_day < hit_day) AS last_use
+FROM fact f LEFT JOIN hit h ON f.card_num = h.card_num
+WHERE terminal IS NOT NULL AND f.card_num IS NOT NULL GROUP BY terminal"""
+
+REPEATED_DELIVERIES = """WITH lines AS (
+  SELECT source_file, arrived_at, row(transaction_id, transaction_date, amount, card_num, oper_type, oper_result, terminal)::VARCHAR AS line FROM txn_feed
+  UNION ALL SELECT source_file, arrived_at, row(terminal_id, terminal_type, terminal_city, terminal_address)::VARCHAR FROM terminal_feed
+  UNION ALL SELECT source_file, arrived_at, row(passport, date)::VARCHAR FROM blacklist_feed
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file, arrived_at, line) AS copy FROM lines
+), arrived AS (
+  SELECT source_file, arrived_at, count(line) AS n_lines
+  FROM (SELECT * FROM lines UNION ALL SELECT source_file, arrived_at, NULL FROM feed_files) GROUP BY ALL
+), loaded AS (
+  SELECT source_file, arrived_at AS loaded_at, n_lines AS n_loaded FROM arrived
+  QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY n_lines = 0, arrived_at) = 1
+)
+SELECT a.source_file, a.arrived_at, l.loaded_at, a.n_lines, l.n_loaded,
+       (SELECT count(*) FROM numbered x WHERE x.source_file = a.source_file AND x.arrived_at = a.arrived_at AND NOT EXISTS (
+          SELECT 1 FROM numbered y WHERE y.source_file = x.source_file AND y.arrived_at = l.loaded_at AND y.line = x.line AND y.copy = x.copy)) AS n_added,
+       (SELECT count(*) FROM numbered x WHERE x.source_file = a.source_file AND x.arrived_at = l.loaded_at AND NOT EXISTS (
+          SELECT 1 FROM numbered y WHERE y.source_file = x.source_file AND y.arrived_at = a.arrived_at AND y.line = x.line AND y.copy = x.copy)) AS n_removed
+FROM arrived a JOIN loaded l ON a.source_file = l.source_file WHERE a.arrived_at <> l.loaded_at"""

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["card_holders", "bank_accounts", "bank_cards", "txn_feed", "terminal_feed", "blacklist_feed",
+TABLES = ["card_holders", "bank_accounts", "bank_cards", "txn_feed", "terminal_feed", "blacklist_feed", "feed_files",
           "holder_changes", "account_changes", "card_changes"]
 
 

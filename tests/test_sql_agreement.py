@@ -45,6 +45,9 @@ ALL = {
     "daily_load": sql.LAST_FEED_DATE_FACT_ROWS,
     "entry_run": sql.FRAUD_REPORT_FIRST_THREE_DAYS_AS_RUN,
     "report_export": sql.REPORT_EXPORT_TEXT,
+    "double_charges": sql.REPEATED_CHARGES,
+    "compromised_terminals": sql.TERMINALS_OF_MISUSED_CARDS,
+    "redelivery_check": sql.REPEATED_DELIVERIES,
 }
 
 # The rules and reports are checked again on the larger tables, where chains and pairs are plentiful.
@@ -52,6 +55,7 @@ LARGER = [
     "terminal_scd2_history", "terminal_snapshot_diff", "client_next_city", "rule_cities_anchor",
     "rule_cities_pair", "rule_cities_consecutive", "rule_probing_global", "rule_probing_per_card",
     "report_backfill", "report_rerun_delta", "master_changes_load",
+    "double_charges", "compromised_terminals", "redelivery_check",
 ]
 
 
