@@ -54,6 +54,16 @@ def test_groups_equal_the_comparison_of_all_pairs(spark):
     assert sorted((tuple(r)[1:] for r in got if r.doc_id is None), key=str) == sorted([(expected[same][0], expected[same][1], False), (1, None, True)], key=str)
 
 
+def test_links_within_a_crowd_that_are_no_near_neighbours(spark):
+    rng = random.Random(7)
+    template = " ".join(f"t{i}" for i in range(400))
+    # Forms filled in differently are less alike than the limit, but every third has a reworked copy that reaches it.
+    forms = [edited(rng, template, 5) for _ in range(300)]
+    texts = dict(enumerate(forms + [edited(rng, t, 6) for t in forms[::3]]))
+    got = forest.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in got} == plain_groups(texts)
+
+
 def test_empty_table_and_texts_without_candidates(spark):
     df = spark.createDataFrame([(1, "nothing is like this one at all"), (2, "and this one stands alone as well")], "doc_id long, text string")
     assert {tuple(r) for r in forest.near_duplicates(df).collect()} == {(1, 3, 1, True), (2, 3, 2, True)}
