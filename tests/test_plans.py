@@ -64,8 +64,8 @@ def test_city_search_carries_no_owner_texts(spark, sf001):
     assert copies and not any(name in line for line in copies for name in ("fio", "phone", "passport_num"))
 
 
-def test_consecutive_search_carries_no_owner_texts(spark, sf001):
-    for job in (jobs.rule_cities_consecutive,):
+def test_pair_and_consecutive_search_carry_no_owner_texts(spark, sf001):
+    for job in (jobs.rule_cities_pair, jobs.rule_cities_consecutive):
         text = plan(job(spark, sf001))
         searched = [line for line in text.splitlines() if "Generate explode" in line or " Window " in line or "_b#" in line]
         assert searched and not any(name in line for line in searched for name in ("fio", "phone", "passport_num"))
