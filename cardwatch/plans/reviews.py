@@ -20,9 +20,13 @@ def double_charges(fact: DataFrame, gap: int = 60, bucket_seconds: int = 3600) -
 
     Equal are operations with the same card, terminal, type and amount.  A busy card's
     operations are split by hour: one hour takes over the series left open by those before
-    it from a summary with one row per hour.
+    it from a summary with one row per hour.  Operations without an equal one, which are
+    most, are told by a hash and left out before anything is sorted.
     """
     sound = fact.where(F.col("oper_result") == "SUCCESS").dropna(subset=[*CHARGE, "transaction_date"]).withColumn("_s", epoch_seconds("transaction_date"))
+    sound = sound.withColumn("_equal", F.xxhash64(*CHARGE))
+    several = sound.groupBy("_equal").agg(F.count("*").alias("n")).where("n > 1")
+    sound = sound.join(several, "_equal", "left_semi").select("_s", "transaction_id", "transaction_date", *CHARGE)
     order, bucket = ["transaction_date", "transaction_id"], time_bucket(F.col("_s"), bucket_seconds)
     begins = F.coalesce(F.col("_s") - F.col("prev1__s") > gap, F.lit(True))
     rows = with_previous(sound, CHARGE, order, bucket, ["_s"], 1).select(

@@ -17,3 +17,12 @@ def test_repeated_charges_form_series(spark):
     for seconds in (10, 60, 3600):
         got = reviews.double_charges(fact(spark, rows), bucket_seconds=seconds).collect()
         assert sorted((r.transaction_id, r.original_id, r.seconds_after) for r in got) == [("1", "0", 40), ("2", "0", 80), ("3", "0", 120), ("4", "0", 160), ("7", "6", 0)]
+
+
+def test_only_charges_with_an_equal_one_are_sorted(spark):
+    rows = [(f"{n}", ts(D, "10:00"), f"{n}", "C1", "SUCCESS", "T1") for n in range(4)]
+    text = reviews.double_charges(fact(spark, rows))._jdf.queryExecution().optimizedPlan().toString()
+    windows = [n for n, line in enumerate(text.splitlines()) if "Window [" in line]
+    picks = [n for n, line in enumerate(text.splitlines()) if "Join LeftSemi, (_equal" in line]
+    # Below a plan's windows stand the steps that come before them.
+    assert windows and picks and max(picks) > max(windows)
