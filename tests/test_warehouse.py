@@ -110,6 +110,16 @@ def test_export_round_trip_keeps_blanks_commas_and_quotes(spark):
     assert '"",BAD_PASSPORT' in text
 
 
+def test_exports_are_packed(spark):
+    wh, day = fresh(spark), dt.date(2025, 3, 1)
+    # Equal rows made up for the test.
+    rows = [(dt.datetime(2025, 3, 1, 10), "1 2", "Ann A", "+7 900", rules.BAD_ACCOUNT, day)] * 1000
+    wh.store_report(spark.createDataFrame(rows, rules.REPORT_SCHEMA), [day])
+    files = spark.read.format("binaryFile").load(wh.export(day)).select("path", "length").collect()
+    assert files and all(f.path.endswith(".csv.gz") for f in files)
+    assert sum(f.length for f in files) < 10_000 and wh.read_export(day).count() == 1000
+
+
 @pytest.mark.parametrize("step", ["report_on_time", "export"])
 def test_a_stop_after_the_load_or_the_report_is_made_up_for(spark, sf001, monkeypatch, step):
     inputs = Inputs(spark, sf001)
