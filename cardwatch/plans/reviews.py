@@ -44,10 +44,10 @@ def double_charges(fact: DataFrame, gap: int = 60, bucket_seconds: int = 3600) -
 def compromised_terminals(fact: DataFrame, misused: DataFrame) -> DataFrame:
     """Each terminal with its cards, and those of them that were misused on a later day.
 
-    ``misused`` holds flagged transactions.  Operations are reduced to one row per
+    ``misused`` holds the transactions that point to a stolen card.  Operations are reduced to one row per
     terminal, card and day before they meet the misused cards.
     """
-    hit = misused.groupBy("card_num").agg(F.min("report_dt").alias("hit_day"))
+    hit = misused.groupBy("card_num").agg(F.min("txn_day").alias("hit_day"))
     when = F.col("transaction_date")
     days = fact.where(F.col("terminal").isNotNull() & F.col("card_num").isNotNull()).groupBy("terminal", "card_num", "txn_day").agg(
         F.min(when).alias("first"), F.max(when).alias("last"))

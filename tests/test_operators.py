@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardwatch.operators.band import band_anchors, band_pairs
+from cardwatch.operators.band import band_anchors, band_pairs, with_neighbour, with_partner
 from cardwatch.operators.scd1 import apply_changes
 from cardwatch.operators.sequence import time_bucket, with_previous
 
@@ -78,3 +78,19 @@ def test_changes_apply_in_order_and_keep_audit_dates(spark):
         "a": ("x", day, None), "b": ("x", day, on(3)), "c": ("x", day, on(1)), "d": (None, day, None), "e": (None, day, on(8)),
         "n": ("x ", on(5), on(6)), "m": (None, on(9), None),
     }
+
+
+@pytest.mark.parametrize("seed,band", [(10, 3600), (11, 600), (12, 60)])
+def test_events_with_a_partner_or_neighbour_match_brute_force(spark, seed, band):
+    df = events(spark, seed, n=60, span=12 * 3600).withColumn("at", F.timestamp_seconds("s").cast("timestamp_ntz"))
+    rows = [tuple(r) for r in df.select("k", "s", "id", "v").collect()]
+
+    def close(a, b):
+        return a[0] == b[0] and a[2] != b[2] and abs(a[1] - b[1]) <= band
+
+    partners = sorted(a[2] for a in rows if any(close(a, b) and None not in (a[3], b[3]) and a[3] != b[3] for b in rows))
+    assert sorted(r["id"] for r in with_partner(df, ["k"], "v", "s", band).collect()) == partners
+    neighbours = sorted(a[2] for a in rows if any(close(a, b) for b in rows))
+    found = with_neighbour(df, ["k"], "at", band)
+    assert found.columns == df.columns and sorted(r["id"] for r in found.collect()) == neighbours
+    assert len(neighbours) < len(rows) or band == 3600

@@ -69,3 +69,14 @@ def test_pair_and_consecutive_search_carry_no_owner_texts(spark, sf001):
         text = plan(job(spark, sf001))
         searched = [line for line in text.splitlines() if "Generate explode" in line or " Window " in line or "_b#" in line]
         assert searched and not any(name in line for line in searched for name in ("fio", "phone", "passport_num"))
+
+
+def test_lone_operations_are_left_out_before_terminals_are_looked_up(spark, sf001):
+    inputs = jobs.Context(spark, sf001).rule_inputs()
+    assert 0 < inputs.enriched().count() < inputs.owned().count() / 2
+
+
+def test_flagged_transactions_are_searched_without_owner_texts(spark, sf001):
+    inputs = jobs.Context(spark, sf001).rule_inputs()
+    text = plan(rules.misuse_hits(inputs))
+    assert " Window " in text and not any(name in line for line in text.splitlines() if " Window " in line or "Exchange hashpartitioning(client_id" in line for name in ("fio", "phone"))
