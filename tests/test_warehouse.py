@@ -143,6 +143,31 @@ def test_a_stop_after_the_load_or_the_report_is_made_up_for(spark, sf001, monkey
     assert again.read_export(days[-1]).count() == again.report().count()
 
 
+def test_waiting_dates_are_reported_together_up_to_a_refused_one(spark, sf001):
+    inputs = Inputs(spark, sf001)
+    days = Feeds.of(inputs).feed_dates()[:4]
+    files = inputs.feed_files()
+    feeds = Feeds(inputs.txn_feed(), inputs.terminal_feed(), inputs.blacklist_feed(), files.where(files.source_file != f"terminals_{days[3]:%d%m%Y}.xlsx"))
+    wh = fresh(spark)
+    wh.load_master(inputs)
+    with pytest.raises(LoadRefused):
+        wh.run(feeds, days)
+    runs = spark.read.parquet(wh.path("report_runs")).collect()
+    assert sorted(r.report_dt for r in runs) == days[:3] and len({r.run for r in runs}) == 1
+    expected = jobs.report_as_run_daily(spark, sf001).where(f"report_dt <= '{days[2]}'")
+    assert rows_of_spark(wh.report()) == rows_of_spark(expected)
+    assert [wh.read_export(d).count() for d in days[:3]] == [wh.report().where(f"report_dt <= '{d}'").count() for d in days[:3]]
+
+
+def test_owners_of_cards_are_joined_once_for_many_reports(spark, sf001):
+    wh = fresh(spark)
+    wh.load_master(Inputs(spark, sf001))
+    first = wh.card_owners()
+    assert wh.card_owners().inputFiles() == first.inputFiles() and all("/card_owners/" in f for f in first.inputFiles())
+    wh.change_master("bank_cards", Inputs(spark, sf001).changes("bank_cards"))
+    assert wh.card_owners().inputFiles() != first.inputFiles()
+
+
 def test_a_date_waits_for_its_blacklist_file(spark, sf001):
     inputs = Inputs(spark, sf001)
     days = Feeds.of(inputs).feed_dates()[:2]
