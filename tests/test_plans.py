@@ -80,3 +80,8 @@ def test_flagged_transactions_are_searched_without_owner_texts(spark, sf001):
     inputs = jobs.Context(spark, sf001).rule_inputs()
     text = plan(rules.misuse_hits(inputs))
     assert " Window " in text and not any(name in line for line in text.splitlines() if " Window " in line or "Exchange hashpartitioning(client_id" in line for name in ("fio", "phone"))
+
+
+def test_report_moves_no_card_numbers_as_text(spark, sf001):
+    text = plan(rules.fraud_report(jobs.Context(spark, sf001).rule_inputs()))
+    assert "_card_no" in text and "Exchange hashpartitioning(card_num" not in text
