@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import epoch_seconds
 from cardwatch.operators.sequence import time_bucket, with_previous
+from cardwatch.plans.owners import CARD_KEY, with_card_key
 from cardwatch.sources.deliveries import deliveries
 from cardwatch.sources.tables import Inputs
 
@@ -44,16 +45,13 @@ def double_charges(fact: DataFrame, gap: int = 60, bucket_seconds: int = 3600) -
 def compromised_terminals(fact: DataFrame, misused: DataFrame) -> DataFrame:
     """Each terminal with its cards, and those of them that were misused on a later day.
 
-    ``misused`` holds the transactions that point to a stolen card.  Operations are reduced to one row per
-    terminal, card and day before they meet the misused cards.
+    ``misused`` holds the transactions that point to a stolen card.  Operations are dealt by card once, to meet
+    the misused cards and to be reduced to one row per terminal and card.
     """
-    hit = misused.groupBy("card_num").agg(F.min("txn_day").alias("hit_day"))
-    when = F.col("transaction_date")
-    days = fact.where(F.col("terminal").isNotNull() & F.col("card_num").isNotNull()).groupBy("terminal", "card_num", "txn_day").agg(
-        F.min(when).alias("first"), F.max(when).alias("last"))
-    early = F.col("txn_day") < F.col("hit_day")
-    cards = days.join(hit, "card_num", "left").groupBy("terminal", "card_num").agg(
-        F.min(F.when(early, F.col("first"))).alias("first"), F.max(F.when(early, F.col("last"))).alias("last"))
+    hit = with_card_key(misused.groupBy("card_num").agg(F.min("txn_day").alias("hit_day"))).drop("card_num")
+    used = with_card_key(fact.where(F.col("terminal").isNotNull() & F.col("card_num").isNotNull())).select(*CARD_KEY, "terminal", "txn_day", "transaction_date")
+    early = F.when(F.col("txn_day") < F.col("hit_day"), F.col("transaction_date"))
+    cards = used.join(hit, CARD_KEY, "left").groupBy("terminal", *CARD_KEY).agg(F.min(early).alias("first"), F.max(early).alias("last"))
     found = cards.groupBy("terminal").agg(
         F.count("*").alias("n_cards"), F.count("first").alias("n_hit_cards"), F.min("first").alias("first_use"), F.max("last").alias("last_use"))
     return found.select("terminal", "n_cards", "n_hit_cards", (F.col("n_hit_cards") / F.col("n_cards")).alias("share"), "first_use", "last_use")

@@ -1,5 +1,6 @@
 """Physical plans keep to the scale rules: no cartesian products, no single-task windows, pruned scans."""
 
+import re
 import tempfile
 
 from cardwatch.plans import jobs, rules
@@ -85,3 +86,12 @@ def test_flagged_transactions_are_searched_without_owner_texts(spark, sf001):
 def test_report_moves_no_card_numbers_as_text(spark, sf001):
     text = plan(rules.fraud_report(jobs.Context(spark, sf001).rule_inputs()))
     assert "_card_no" in text and "Exchange hashpartitioning(card_num" not in text
+
+
+def test_operations_are_dealt_by_card_once_for_their_terminals(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(jobs.compromised_terminals(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"hashpartitioning\(terminal#\d+, \d+\)", text) and not re.search(r"hashpartitioning\(terminal#\d+, [a-z_]", text)
