@@ -88,6 +88,15 @@ def test_report_moves_no_card_numbers_as_text(spark, sf001):
     assert "_card_no" in text and "Exchange hashpartitioning(card_num" not in text
 
 
+def transaction_scans(df):
+    return sum("FileScan parquet" in line and "transaction_date#" in line for line in plan(df).splitlines())
+
+
+def test_both_reports_come_from_one_pass(spark, sf001):
+    report = rules.fraud_report(jobs.Context(spark, sf001).rule_inputs())
+    assert transaction_scans(jobs.report_rerun_delta(spark, sf001)) == transaction_scans(report)
+
+
 def test_operations_are_dealt_by_card_once_for_their_terminals(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
